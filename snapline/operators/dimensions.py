@@ -166,42 +166,56 @@ def load_counts(state: DataFrame, load_ts) -> dict[str, int]:
 # -- one row per name -------------------------------------------------------
 
 
-def reactivate(state: DataFrame, members: DataFrame, name_col: str, attrs: Sequence[str], id_col: str, load_ts, first_id: int) -> DataFrame:
-    """Dimension with one row per name, reviving returning names with their id.
-
-    ``members`` holds one row per name present in the load with its
-    attributes. Present names become current (a returning name takes the new
-    attributes and ``valid_from = t``); absent current names are deactivated
-    with ``valid_to = t``; current present names are untouched. New names get
-    new ids.
+def keyed_upsert(
+    state: DataFrame,
+    members: DataFrame,
+    key_cols: Sequence[str],
+    attrs: Sequence[str],
+    id_col: str,
+    load_ts,
+    first_id: int,
+    update_changed: bool,
+) -> DataFrame:
+    """One load of a dimension that keeps a single row per member key.
+
+    ``members`` holds one row per key present in the load with its
+    attributes. A new key is inserted with the next id; a key that returns
+    after deactivation revives with its old id, the new attributes and
+    ``valid_from = t``; a current key whose attributes differ is updated in
+    place (``valid_from = t``) when ``update_changed``, else left alone; an
+    absent current key is deactivated with ``valid_to = t``. The ``_action``
+    column says what the load did to each row (``NONE`` when untouched).
     """
-    m = members.select(name_col, *attrs).withColumn("_present", F.lit(True))
-    s = state.select(*[F.col(c).alias(f"_o_{c}") for c in state.columns])
-    j = s.join(m, s[f"_o_{name_col}"].eqNullSafe(m[name_col]), "full")
+    m = members.select(*key_cols, *attrs).withColumn("_present", F.lit(True))
+    s = state.select(*[F.col(c).alias(f"_o_{c}") for c in [id_col, *key_cols, *attrs, "valid_from", "valid_to", "is_current"]])
+    j = s.join(m, [s[f"_o_{k}"].eqNullSafe(m[k]) for k in key_cols], "full")
     present = F.col("_present").isNotNull()
     existed = F.col(f"_o_{id_col}").isNotNull()
     was_current = F.coalesce(F.col("_o_is_current"), F.lit(False))
+    changed = F.lit(False)
+    for a in attrs:
+        changed = changed | ~F.col(a).eqNullSafe(F.col(f"_o_{a}"))
     revive = present & existed & ~was_current
+    update = present & was_current & changed if update_changed else F.lit(False)
+    refresh = ~existed | revive | update
     deactivate = ~present & was_current
     t = ts(load_ts)
     out = j.select(
         F.col(f"_o_{id_col}").alias(id_col),
-        F.coalesce(F.col(f"_o_{name_col}"), F.col(name_col)).alias(name_col),
-        *[
-            F.when(revive | ~existed, F.col(a)).otherwise(F.col(f"_o_{a}")).alias(a)
-            for a in attrs
-        ],
-        F.when(revive | ~existed, t).otherwise(F.col("_o_valid_from")).alias("valid_from"),
-        F.when(deactivate, t).when(revive | ~existed, open_end()).otherwise(F.col("_o_valid_to")).alias("valid_to"),
+        *[F.coalesce(F.col(f"_o_{k}"), F.col(k)).alias(k) for k in key_cols],
+        *[F.when(refresh, F.col(a)).otherwise(F.col(f"_o_{a}")).alias(a) for a in attrs],
+        F.when(refresh, t).otherwise(F.col("_o_valid_from")).alias("valid_from"),
+        F.when(deactivate, t).when(refresh, open_end()).otherwise(F.col("_o_valid_to")).alias("valid_to"),
         F.when(present, F.lit(True)).when(deactivate, F.lit(False)).otherwise(F.col("_o_is_current")).alias("is_current"),
         F.when(~existed, F.lit("INSERT"))
         .when(revive, F.lit("REACTIVATE"))
+        .when(update, F.lit("UPDATE"))
         .when(deactivate, F.lit("DEACTIVATE"))
         .otherwise(F.lit("NONE"))
         .alias("_action"),
     )
     new = out.where(F.col(id_col).isNull()).drop(id_col)
-    numbered = assign_surrogate_keys(new, [name_col], id_col, start=first_id, sentinel=None)
+    numbered = assign_surrogate_keys(new, list(key_cols), id_col, start=first_id, sentinel=None)
     return out.where(F.col(id_col).isNotNull()).unionByName(numbered.select(*out.columns))
 
 

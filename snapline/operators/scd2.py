@@ -31,7 +31,8 @@ from snapline.sources.schemas import FACT_STORE, SESSION_KEY, TRACKED
 STORE_FIELDS = [f.name for f in FACT_STORE.fields]
 ROW_FIELDS = STORE_FIELDS + ["is_current"]
 SNAPSHOT_FIELDS = SESSION_KEY + ["subvenue_name"] + TRACKED + ["additional_attributes", "hash_key"]
-LOG_FIELDS = TRACKED + ["additional_attributes"]
+# Fields of a full row image in the change log: the payload and the attributes.
+LOG_FIELDS = ["date_start"] + TRACKED + ["additional_attributes"]
 
 
 @dataclass(frozen=True)
