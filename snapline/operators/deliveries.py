@@ -119,7 +119,7 @@ def gate(checked: DataFrame) -> DataFrame:
 def correct_and_flag(checked: DataFrame) -> DataFrame:
     """Fill a missing sport with 'Unknown' and flag rows that had any issue."""
     n = F.size("issues")
-    cols = [c for c in DELIVERED_COLUMNS]
+    cols = [c for c in DELIVERED_COLUMNS if c != "source_file"]
     return checked.select(
         *[F.coalesce(F.col(c), F.lit("Unknown")).alias(c) if c == "sport_discipline" else F.col(c) for c in cols],
         (n > 0).alias("flagged_for_review"),
