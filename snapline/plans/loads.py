@@ -18,7 +18,7 @@ from snapline.operators.keys import next_id
 from snapline.plans.common import facts, model, staging
 from snapline.plans.schedule import OUTPUTS
 from snapline.sources.schemas import SESSION_KEY
-from snapline.sources.tables import write_parquet
+from snapline.sources.tables import path_exists, write_parquet
 from snapline.sources.warehouse import default_root, publish_once
 
 
@@ -162,7 +162,7 @@ def detect_reintroduced(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- dimensions with one row per member key ---------------------------------
 
 
-def _keyed_chain(spark: SparkSession, data_dir: str, name: str, key_cols, attrs, id_col, members_of) -> str:
+def _keyed_chain(spark: SparkSession, data_dir: str, name: str, key_cols, attrs, id_col, members_of, empty_schema: str) -> str:
     """Run a one-row-per-key dimension over the baseline chain, once.
 
     After each load the state is written to its own folder and read back, so
@@ -191,12 +191,13 @@ def _keyed_chain(spark: SparkSession, data_dir: str, name: str, key_cols, attrs,
             write_parquet(out, target)
             written = spark.read.parquet(target)
             counts = written.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).where(F.col("_action") != "NONE")
-            counts.select(F.lit(entry.version_code).alias("version_code"), "_action", "n").coalesce(1).write.mode(
+            counts.select(F.lit(entry.version_code).alias("version_code"), F.col("_action").alias("action"), "n").coalesce(1).write.mode(
                 "append"
             ).parquet(f"{path}/counts")
             state = written.drop("_action")
-        if state is not None:
-            write_parquet(state, f"{path}/final")
+        if state is None:
+            state = spark.createDataFrame([], empty_schema)
+        write_parquet(state, f"{path}/final")
 
     path = publish_once(spark, default_root(spark, data_dir, f"keyed_{name}"), build)
     return path
@@ -218,6 +219,8 @@ def dim_reactivate(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda snap: snap.groupBy("venue_name")
         .agg(F.min(F.struct("region_name", "zone_name", "cluster_name")).alias("_p"))
         .select("venue_name", "_p.*"),
+        "venue_id bigint, venue_name string, region_name string, zone_name string, cluster_name string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
     )
     return spark.read.parquet(f"{path}/final").select(
         "venue_id", "venue_name", "region_name", "zone_name", "cluster_name", "valid_from", "valid_to", "is_current"
@@ -236,17 +239,29 @@ def dim_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda snap: snap.groupBy("event_day", "competition_type")
         .agg(F.min("date_start").alias("actual_date"))
         .select("event_day", "competition_type", "actual_date", F.col("actual_date").alias("model_date"), day_name("actual_date").alias("day_of_week")),
+        "day_id bigint, event_day int, competition_type string, actual_date date, model_date date, day_of_week string, "
+        "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
     )
     return spark.read.parquet(f"{path}/final").select(
         "day_id", "event_day", "competition_type", "actual_date", "model_date", "day_of_week", "valid_from", "valid_to", "is_current"
     )
 
 
-def keyed_load_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Per-load counts of a one-row-per-key dimension (``venues`` or ``calendar``)."""
-    if name == "venues":
-        dim_reactivate(spark, data_dir)
-    else:
-        dim_calendar_upsert(spark, data_dir)
+def _keyed_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = publish_once(spark, default_root(spark, data_dir, f"keyed_{name}"), lambda p: None)
-    return spark.read.parquet(f"{path}/counts")
+    schema = "version_code string, action string, n bigint"
+    if not path_exists(spark, f"{path}/counts"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/counts")
+
+
+def venue_reactivation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the chain: venue names inserted, reactivated and deactivated (``dim_reactivate``)."""
+    dim_reactivate(spark, data_dir)
+    return _keyed_counts(spark, data_dir, "venues")
+
+
+def calendar_upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the chain: days inserted, updated, reactivated and deactivated (``dim_calendar_upsert``)."""
+    dim_calendar_upsert(spark, data_dir)
+    return _keyed_counts(spark, data_dir, "calendar")

@@ -17,16 +17,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapline.functions.expressions import differs, field_text
 from snapline.operators.keys import assign_surrogate_keys, next_id
 from snapline.plans.common import staging, table
-from snapline.sources.schemas import SESSION_KEY, TRACKED
+from snapline.sources.schemas import SCHEDULE_ROWS, SESSION_KEY, TRACKED
 from snapline.sources.tables import overwrite_partitions, write_parquet
 from snapline.sources.warehouse import default_root, publish_once
 
 CATALOG_COLS = ["scenario_code", "version_number", "submitted_at", "submitted_by"]
 
+_TYPES = {f.name: f.dataType for f in SCHEDULE_ROWS.fields}
+BASE = T.StructType([T.StructField("event_id", T.LongType())] + [T.StructField(k, _TYPES[k]) for k in SESSION_KEY])
+DETAILS = T.StructType(
+    [T.StructField("detail_id", T.LongType()), T.StructField("event_id", T.LongType())]
+    + [T.StructField(c, _TYPES[c]) for c in TRACKED]
+    + [T.StructField("additional_attributes", T.StringType())]
+)
+BRIDGE = T.StructType(
+    [
+        T.StructField("event_id", T.LongType()),
+        T.StructField("detail_id", T.LongType()),
+        T.StructField("is_active", T.BooleanType()),
+        T.StructField("added_at", T.TimestampNTZType()),
+        T.StructField("added_by", T.StringType()),
+        T.StructField("version_code", T.StringType()),
+    ]
+)
+STORED = {"base": BASE, "details": DETAILS, "bridge": BRIDGE}
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(STORED[name]).parquet(f"{folder}/{name}")
+
 
 def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of every accepted version with their catalogue entry.
@@ -49,7 +73,7 @@ def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
     keys = rows.select(*SESSION_KEY).distinct()
     base = assign_surrogate_keys(keys, SESSION_KEY, "event_id", start=1, sentinel=None)
     write_parquet(base.select("event_id", *SESSION_KEY), f"{path}/base")
-    base = spark.read.parquet(f"{path}/base")
+    base = _read(spark, path, "base")
     with_event = rows.join(base, SESSION_KEY)
     first_load = F.struct("submitted_at", "version_code")
     payloads = with_event.groupBy("event_id", *TRACKED).agg(
@@ -57,7 +81,7 @@ def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
     )
     details = assign_surrogate_keys(payloads, ["event_id", *TRACKED], "detail_id", start=1, sentinel=None)
     write_parquet(details.select("detail_id", "event_id", *TRACKED, "additional_attributes"), f"{path}/details")
-    details = spark.read.parquet(f"{path}/details")
+    details = _read(spark, path, "details")
     d = details.select("detail_id", *[F.col(c).alias(f"_d_{c}") for c in ["event_id", *TRACKED]])
     cond = [with_event["event_id"] == d["_d_event_id"]] + [with_event[c].eqNullSafe(d[f"_d_{c}"]) for c in TRACKED]
     bridge = with_event.join(d, cond).select(
@@ -91,7 +115,7 @@ BRIDGE_COLUMNS = ["version_code", "scenario_code", "version_number", *SESSION_KE
 def bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted version of every scenario as seen through the bridge."""
     p = bridge_store(spark, data_dir)
-    bridge, base, details = (spark.read.parquet(f"{p}/{n}") for n in ("bridge", "base", "details"))
+    bridge, base, details = (_read(spark, p, n) for n in ("bridge", "base", "details"))
     return _bridge_view(spark, bridge, base, details, data_dir).select(*BRIDGE_COLUMNS)
 
 
@@ -136,7 +160,7 @@ def bridge_reload(spark: SparkSession, data_dir: str, version_code: str = "BASE-
     key is new); sessions no longer listed are deactivated, detail kept.
     """
     p = bridge_store(spark, data_dir)
-    bridge, base, details = (spark.read.parquet(f"{p}/{n}") for n in ("bridge", "base", "details"))
+    bridge, base, details = (_read(spark, p, n) for n in ("bridge", "base", "details"))
     source = snapshot_version or _next_version(spark, data_dir, version_code)
     snap = staging(spark, data_dir).accepted_rows().where(F.col("version_code") == F.lit(source)).select(*SESSION_KEY, *TRACKED)
     old = bridge.where(F.col("version_code") == version_code)
@@ -222,4 +246,10 @@ def write_snapshots(spark: SparkSession, data_dir: str, path: str, versions: lis
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full copy of the session facts for every accepted scenario version."""
     root = publish_once(spark, default_root(spark, data_dir, "snapshots"), lambda p: write_snapshots(spark, data_dir, f"{p}/facts"))
-    return spark.read.parquet(f"{root}/facts").select(*SNAPSHOT_COLUMNS)
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("scenario_code", "version_code")]
+        + [T.StructField("version_number", T.IntegerType())]
+        + [T.StructField(c, _TYPES[c]) for c in [*SESSION_KEY, "subvenue_name", *TRACKED, "additional_attributes"]]
+        + [T.StructField("created_at", T.TimestampNTZType()), T.StructField("created_by", T.StringType())]
+    )
+    return spark.read.schema(schema).parquet(f"{root}/facts").select(*SNAPSHOT_COLUMNS)

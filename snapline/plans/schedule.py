@@ -196,9 +196,12 @@ class Staging:
     Shared by every fact model built from the same source folder.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, rows_path: str | None = None):
+        """``rows_path`` reads the delivered rows from another Parquet path
+        (a landing folder) instead of ``<source_dir>/schedule_rows.parquet``."""
         self.spark = spark
         self.source_dir = source_dir
+        self.rows_path = rows_path
         self.root = (root or default_root(spark, source_dir, "staging")).rstrip("/")
 
     def _p(self, *parts: str) -> str:
@@ -214,7 +217,12 @@ class Staging:
         """Write the raw layer as delivered and the clean layer by version, once."""
 
         def build(path: str) -> None:
-            write_parquet(self.source("schedule_rows").select(*DELIVERED_COLUMNS), f"{path}/raw")
+            delivered = (
+                self.spark.read.schema(SCHEDULE_ROWS).parquet(self.rows_path)
+                if self.rows_path
+                else self.source("schedule_rows")
+            )
+            write_parquet(delivered.select(*DELIVERED_COLUMNS), f"{path}/raw")
             raw = self.spark.read.schema(SCHEDULE_ROWS).parquet(f"{path}/raw")
             clean = dlv.distinct_deliveries(raw)
             write_parquet(clean, f"{path}/clean", partition_by=["version_code"])
@@ -400,12 +408,12 @@ class ScheduleWarehouse:
         return self.spark.read.schema(schema).parquet(p).where(F.col("version_code").isin(loaded))
 
     # -- loading -------------------------------------------------------------
-    def run(self) -> DataFrame:
+    def run(self, until: str | None = None) -> DataFrame:
         """Load every unregistered version of the baseline chain; return the load report.
 
         Rejected versions are reported once and load nothing. A version
         already registered is skipped, so repeating or resuming a run adds
-        no rows.
+        no rows. With ``until`` the run stops after that version.
         """
         with root_lock(self.wh.root):
             registered = self.wh.registered()
@@ -413,15 +421,16 @@ class ScheduleWarehouse:
             reported = {r[1] for r in self.wh.load_report_rows()}
             last = registered[-1] if registered else None
             for position, entry in enumerate(self.staging.chain(include_rejected=True), start=1):
-                if entry.version_code in done or entry.version_code in reported:
-                    continue
-                if entry.status != "accepted":
-                    self.wh.append_load_report([(position, entry.version_code, "rejected", 0, 0, 0, 0)])
-                    continue
-                if last is not None and entry.submitted_at <= last["valid_from"]:
-                    raise ValueError(f"load time of {entry.version_code} does not follow the last load")
-                last = self._load(position, (last["seq"] + 1) if last else 1, entry, last)
-                done.add(entry.version_code)
+                if entry.version_code not in done and entry.version_code not in reported:
+                    if entry.status != "accepted":
+                        self.wh.append_load_report([(position, entry.version_code, "rejected", 0, 0, 0, 0)])
+                    else:
+                        if last is not None and entry.submitted_at <= last["valid_from"]:
+                            raise ValueError(f"load time of {entry.version_code} does not follow the last load")
+                        last = self._load(position, (last["seq"] + 1) if last else 1, entry, last)
+                        done.add(entry.version_code)
+                if entry.version_code == until:
+                    break
         return self.wh.load_report()
 
     def _load(self, position: int, seq: int, entry: ChainEntry, last: dict | None) -> dict:
