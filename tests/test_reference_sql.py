@@ -3,7 +3,8 @@
 import pytest
 
 from compare import assert_same, duck
-from snapline.plans import history, intake, loads
+from snapline.plans import checks, history, intake, loads, migration
+from snapline.plans import migration_sql as mig
 from snapline.plans import reference_sql as ref
 
 CASES = [
@@ -25,6 +26,34 @@ CASES = [
     ("by_rzc", history.tickets_by_region_zone_cluster, ref.TICKETS_BY_REGION_ZONE_CLUSTER_SQL, ()),
     ("by_day_zc", history.tickets_by_day_zone_cluster, ref.TICKETS_BY_DAY_ZONE_CLUSTER_SQL, ()),
     ("trend", history.version_ticket_trend, ref.VERSION_TICKET_TREND_SQL, ()),
+    ("as_of", history.as_of, ref.AS_OF_FACTS_SQL, ("record_id",)),
+    ("as_of_tickets", history.tickets_by_day_region_as_of, ref.TICKETS_BY_DAY_REGION_AS_OF_SQL, ()),
+    ("venue_history", history.event_history, ref.VENUE_HISTORY_SQL, ()),
+    ("current_sessions", history.current_event_sessions, ref.CURRENT_SESSIONS_SQL, ()),
+    ("sales_delta", history.sales_delta, ref.SALES_DELTA_SQL, ()),
+    ("revision_flags", history.revision_flags, ref.REVISION_FLAGS_SQL, ()),
+    ("born_changes", history.changes_between_versions, ref.BORN_CHANGES_SQL, ()),
+    ("range_changes", history.changes_in_date_range, ref.CHANGES_IN_RANGE_SQL, ()),
+    ("superseded", history.change_log_superseded, ref.SUPERSEDED_LOG_SQL, ()),
+    ("backfill", history.backfill_change_log, ref.BACKFILLED_LOG_SQL, ()),
+    ("staged_updates", history.log_staged_updates, ref.STAGED_UPDATES_SQL, ()),
+    ("classify", loads.classify_snapshot, ref.LOAD_CASES_SQL, ()),
+    ("reintroduced", loads.detect_reintroduced, ref.REINTRODUCED_SQL, ()),
+    ("dimension_counts", loads.refresh_dimensions, ref.DIMENSION_COUNTS_SQL, ()),
+    ("audit", loads.scd2_merge_audited, ref.AUDIT_SQL, ()),
+    ("change_log", loads.change_log, ref.IN_PLACE_LOG_SQL, ()),
+    ("changes_for_version", history.changes_for_version, ref.IN_PLACE_LOG_FOR_VERSION_SQL, ()),
+    ("event_changes", history.event_changes, ref.IN_PLACE_LOG_WITH_VERSION_SQL, ()),
+    ("event_hash", migration.business_key_hash, mig.LEGACY_EVENT_HASH_SQL, ()),
+    ("venue_capacity", migration.venue_capacity, mig.VENUE_CAPACITY_SQL, ()),
+    ("sport_venues", migration.sport_venue_pairs, mig.SPORT_VENUE_PAIRS_SQL, ()),
+    ("foreign_keys", checks.check_foreign_keys, mig.BROKEN_REFERENCES_SQL, ()),
+    ("migrated_events", migration.migrate_events, mig.MIGRATED_EVENTS_SQL, ()),
+    ("migrated_sports", migration.migrate_calendar_sports, mig.MIGRATED_SPORTS_SQL, ()),
+    ("migrated_venues", migration.migrate_venues, mig.MIGRATED_VENUES_SQL, ()),
+    ("migrated_geography", migration.migrate_geography, mig.MIGRATED_GEOGRAPHY_SQL, ()),
+    ("geometry", migration.combine_geometry, mig.COMBINED_GEOMETRY_SQL, ()),
+    ("validity_ranges", checks.check_validity_range, mig.INVERTED_LEGACY_RANGES_SQL, ()),
 ]
 
 
