@@ -5,6 +5,8 @@ import pytest
 from compare import assert_same, duck
 from snapline.plans import checks, history, intake, loads, migration
 from snapline.plans import migration_sql as mig
+from snapline.plans import scenario_sql as scn
+from snapline.plans import scenarios
 from snapline.plans import reference_sql as ref
 
 CASES = [
@@ -54,6 +56,15 @@ CASES = [
     ("migrated_geography", migration.migrate_geography, mig.MIGRATED_GEOGRAPHY_SQL, ()),
     ("geometry", migration.combine_geometry, mig.COMBINED_GEOMETRY_SQL, ()),
     ("validity_ranges", checks.check_validity_range, mig.INVERTED_LEGACY_RANGES_SQL, ()),
+    ("snapshot_copies", scenarios.snapshot_load, scn.SNAPSHOT_COPIES_SQL, ()),
+    ("scenario_diff", scenarios.compare_versions, scn.SCENARIO_DIFF_SQL, ()),
+    ("members", intake.distinct_members, scn.MEMBERS_PER_VERSION_SQL, ()),
+    ("catalog", intake.scenario_versions, scn.CATALOG_COUNTS_SQL, ()),
+    ("latest_version", intake.version_as_of, scn.LATEST_DELIVERED_VERSION_SQL, ()),
+    ("repeated_keys", checks.check_unique, scn.REPEATED_KEYS_SQL, ()),
+    ("tag_deletes", loads.scd2_merge_tag_deletes, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
+    ("natural_key", loads.scd2_merge_natural_key, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
+    ("in_place", loads.upsert_in_place, scn.IN_PLACE_ROWS_SQL, ("record_id",)),
 ]
 
 
