@@ -13,6 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A fresh warehouse per test session: every load is built from scratch.
+    s.conf.set("snapline.warehouse.root", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
