@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snapline.operators.joins import bounded_broadcast
 from snapline.functions.expressions import differs, field_text
 from snapline.plans.common import as_of_rows, facts, load_time, load_times, model
 from snapline.sources.schemas import SESSION_KEY, TRACKED
@@ -169,7 +170,7 @@ def _snapshots_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     f = facts(spark, data_dir)
     reg = _register_df(spark, data_dir)
     return f.join(
-        F.broadcast(reg),
+        bounded_broadcast(reg),
         (f["valid_from"] <= reg["load_ts"]) & (reg["load_ts"] < f["valid_to"]),
     )
 
@@ -373,7 +374,7 @@ def event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("valid_from").alias("version_valid_from"),
     )
     # The register holds one row per loaded version: a bounded broadcast side.
-    return log.join(F.broadcast(reg), "load_version_code").select(
+    return log.join(bounded_broadcast(reg), "load_version_code").select(
         *SESSION_KEY,
         "change_type",
         "load_version_code",

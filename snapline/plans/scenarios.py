@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapline.operators.joins import bounded_broadcast
 from snapline.functions.expressions import differs, field_text
 from snapline.operators.keys import assign_surrogate_keys, next_id
 from snapline.plans.common import staging, table
@@ -59,7 +60,7 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = staging(spark, data_dir).accepted_rows()
     cat = table(spark, data_dir, "version_catalog").select("version_code", *CATALOG_COLS, "scenario_name", "status")
-    return rows.join(F.broadcast(cat), "version_code")
+    return rows.join(bounded_broadcast(cat), "version_code")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -105,7 +106,7 @@ def _bridge_view(spark: SparkSession, bridge: DataFrame, base: DataFrame, detail
     return (
         bridge.join(base, "event_id")
         .join(details.drop("event_id"), "detail_id")
-        .join(F.broadcast(cat), "version_code")
+        .join(bounded_broadcast(cat), "version_code")
     )
 
 
@@ -122,7 +123,7 @@ def bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bridge row with its scenario, version, base session and details."""
     cat = table(spark, data_dir, "version_catalog").select("version_code", "scenario_name", "status", "submitted_at")
-    return bridge_load(spark, data_dir).join(F.broadcast(cat), "version_code").select(
+    return bridge_load(spark, data_dir).join(bounded_broadcast(cat), "version_code").select(
         "scenario_code",
         "scenario_name",
         "version_code",

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapline.operators.joins import bounded_broadcast
 from snapline.functions.expressions import day_name
 from snapline.operators import deliveries as dlv
 from snapline.operators import dimensions as dims
@@ -250,7 +251,7 @@ class Staging:
                 gate = dlv.gate(checked)
                 write_parquet(gate.coalesce(1), f"{path}/gate")
                 rejected = self.spark.read.schema(GATE).parquet(f"{path}/gate").where(F.col("status") == "rejected")
-                rejects = checked.join(F.broadcast(rejected.select("version_code")), "version_code", "left_semi")
+                rejects = checked.join(bounded_broadcast(rejected.select("version_code")), "version_code", "left_semi")
                 write_parquet(rejects, f"{path}/rejects", partition_by=["version_code"])
             finally:
                 checked.unpersist()
@@ -268,7 +269,7 @@ class Staging:
 
     def accepted_rows(self) -> DataFrame:
         """Clean rows of accepted versions (the input of every load)."""
-        return self.clean().join(F.broadcast(self.accepted_versions()), "version_code", "left_semi")
+        return self.clean().join(bounded_broadcast(self.accepted_versions()), "version_code", "left_semi")
 
     def chain(self, baseline_only: bool = True, include_rejected: bool = False) -> list[ChainEntry]:
         """Versions to load, in ``submitted_at`` order with ties by version code.
@@ -361,7 +362,7 @@ class ScheduleWarehouse:
             "load string, load_version_code string, seq int, load_ts timestamp_ntz",
         )
         # One row per registered version: a small, bounded side.
-        return self._fact_files().join(F.broadcast(reg), "load")
+        return self._fact_files().join(bounded_broadcast(reg), "load")
 
     def current_store(self, load_id: str | None) -> DataFrame:
         p = self.wh.fact_load_path(load_id) + "/is_current=true" if load_id else None

@@ -162,3 +162,25 @@ def test_stream_equals_batch_without_late_rows(spark, small_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     again = stream_snapshots(spark, small_dir).drop("record_id")
     assert again.count() == streamed.count()
+
+
+def test_one_pass_history_equals_loaded_history(spark, data_dir):
+    from snapline.plans.profiles import rebuild_fact_history
+
+    loaded = loads.scd2_fact_history(spark, data_dir).drop("record_id")
+    rebuilt = rebuild_fact_history(spark, data_dir).drop("record_id")
+    assert loaded.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(loaded).count() == 0
+
+
+def test_venue_profiles_sum_to_snapshot_people(spark, data_dir):
+    from snapline.plans.profiles import venue_profile_versions
+
+    prof = venue_profile_versions(spark, data_dir)
+    for load in load_times(spark, data_dir):
+        state = history.as_of(spark, data_dir, load["t"])
+        people = state.select(F.sum(F.coalesce("est_sold_seats", F.lit(0)) + F.coalesce("workforce", F.lit(0)))).first()[0] or 0
+        at = prof.where((F.col("valid_from") <= F.lit(load["t"])) & (F.lit(load["t"]) < F.col("valid_to")))
+        got = at.agg(F.sum("people_in"), F.sum("people_out")).first()
+        assert (got[0] or 0) == people and (got[1] or 0) == people
+    key = ["venue_name", "region_name", "zone_name", "cluster_name", "profile_date", "time_slot"]
+    assert prof.where("is_current").groupBy(*key).count().where("count > 1").count() == 0
