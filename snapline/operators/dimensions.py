@@ -6,83 +6,21 @@ A current member absent from the snapshot is expired at ``t - 1 µs``; a
 member without a current row is inserted with a new id (a member that comes
 back gets a new id too); every other row is left alone.
 
-A dimension is described by a :class:`DimSpec`; the schedule hierarchy is one
-set of specs (see :mod:`snapline.plans.schedule`).
+The schedule hierarchy keeps its seven dimensions in one stacked table (see
+:mod:`snapline.plans.schedule`): a member's key is its full name path, so a
+zone is scoped by its region, a venue by region, zone and cluster, and so on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapline.functions.expressions import just_before, open_end, ts
-from snapline.operators.keys import assign_surrogate_keys, global_rank
-
-
-@dataclass(frozen=True)
-class Parent:
-    """A parent lookup: join the parent's current rows on ``on`` to get ``id_col``."""
-
-    dimension: str
-    on: tuple[str, ...]
-    id_col: str
-    required: bool = False  # inner lookup: members without a parent are dropped
-
-
-@dataclass(frozen=True)
-class DimSpec:
-    """One SCD2 dimension.
-
-    ``members`` maps the snapshot to member columns (name -> expression);
-    ``match_key`` is the subset that identifies a member; ``attributes`` are
-    columns the snapshot does not carry (NULL for members created by a
-    load); ``derived`` are computed from the member columns.
-    """
-
-    name: str
-    id_col: str
-    members: tuple[tuple[str, Callable[[], Column]], ...]
-    match_key: tuple[str, ...]
-    parents: tuple[Parent, ...] = ()
-    attributes: tuple[tuple[str, T.DataType], ...] = ()
-    derived: tuple[tuple[str, Callable[[], Column]], ...] = ()
-    output: tuple[str, ...] = field(default=())
-
-    def state_schema(self) -> T.StructType:
-        return T.StructType(
-            [T.StructField(self.id_col, T.LongType(), True)]
-            + [T.StructField(n, self._member_type(n), True) for n, _ in self.members]
-            + [T.StructField(p.id_col, T.LongType(), True) for p in self.parents]
-            + [T.StructField(n, t, True) for n, t in self.attributes]
-            + [T.StructField(n, self._derived_type(n), True) for n, _ in self.derived]
-            + [
-                T.StructField("valid_from", T.TimestampNTZType(), True),
-                T.StructField("valid_to", T.TimestampNTZType(), True),
-                T.StructField("is_current", T.BooleanType(), True),
-            ]
-        )
-
-    def state_columns(self) -> list[str]:
-        return [f.name for f in self.state_schema().fields]
-
-    def _member_type(self, name: str) -> T.DataType:
-        from snapline.sources.schemas import SCHEDULE_ROWS
-
-        types = {f.name: f.dataType for f in SCHEDULE_ROWS.fields}
-        types["actual_date"] = T.DateType()
-        return types[name]
-
-    def _derived_type(self, name: str) -> T.DataType:
-        return {"day_of_week": T.StringType(), "model_date": T.DateType()}.get(name, T.StringType())
-
-
-def distinct_members(spec: DimSpec, snapshot: DataFrame) -> DataFrame:
-    """Distinct member tuples of a snapshot (map-side partial distinct)."""
-    return snapshot.select(*[expr().alias(n) for n, expr in spec.members]).distinct()
+from snapline.operators.keys import assign_surrogate_keys
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
@@ -94,75 +32,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return out.drop(*[f"_r_{c}" for c in cols])
 
 
-def resolve_parents(spec: DimSpec, members: DataFrame, parents_current: dict[str, DataFrame]) -> DataFrame:
-    """Attach the current id of each parent, scoped by the names already known."""
-    out = members
-    for p in spec.parents:
-        parent = parents_current[p.dimension].select(*p.on, p.id_col)
-        out = _null_safe_join(out, parent, list(p.on), "inner" if p.required else "left")
-    return out
-
-
-def empty_state(spec: DimSpec, spark) -> DataFrame:
-    return spark.createDataFrame([], spec.state_schema())
-
-
-def sync(
-    spec: DimSpec,
-    state: DataFrame,
-    members: DataFrame,
-    load_ts,
-    first_id: int,
-    sentinel: int | None = 99,
-) -> DataFrame:
-    """New state of a dimension after one load at ``load_ts``.
-
-    ``members`` are the load's distinct members with parent ids resolved;
-    ``first_id`` is the next unused id (ids are never reused).
-    """
-    key = list(spec.match_key)
-    cur = state.where(F.col("is_current"))
-    hist = state.where(~F.col("is_current"))
-    present = members.select(*key).withColumn("_present", F.lit(True))
-    marked = _null_safe_join(cur, present, key, "left")
-    kept = marked.where(F.col("_present")).drop("_present")
-    expired = (
-        marked.where(F.col("_present").isNull())
-        .drop("_present")
-        .withColumn("valid_to", just_before(load_ts))
-        .withColumn("is_current", F.lit(False))
-    )
-    fresh = _null_safe_join(members, cur.select(*key), key, "left_anti")
-    numbered = assign_surrogate_keys(fresh, key, spec.id_col, start=first_id, sentinel=sentinel)
-    inserted = numbered.select(
-        *[
-            (F.col(c) if c in numbered.columns else F.lit(None).cast(t)).alias(c)
-            for c, t in [(f.name, f.dataType) for f in spec.state_schema().fields]
-            if c not in ("valid_from", "valid_to", "is_current") and c not in dict(spec.derived)
-        ],
-        *[expr().alias(n) for n, expr in spec.derived],
-        ts(load_ts).alias("valid_from"),
-        open_end().alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    cols = spec.state_columns()
-    return (
-        hist.select(*cols)
-        .unionByName(kept.select(*cols))
-        .unionByName(expired.select(*cols))
-        .unionByName(inserted.select(*cols))
-    )
-
-
-def load_counts(state: DataFrame, load_ts) -> dict[str, int]:
-    """Members expired and inserted by the load at ``load_ts``."""
-    row = state.agg(
-        F.count_if(F.col("valid_to") == just_before(load_ts)).alias("expired"),
-        F.count_if(F.col("valid_from") == ts(load_ts)).alias("inserted"),
-    ).collect()[0]
-    return {"expired": int(row["expired"] or 0), "inserted": int(row["inserted"] or 0)}
-
-
 # -- one row per name -------------------------------------------------------
 
 
@@ -222,16 +91,6 @@ def keyed_upsert(
 # -- several dimensions in one pass -----------------------------------------
 
 
-@dataclass(frozen=True)
-class ParentLookup:
-    """Fill ``id_col`` of members of ``children`` from the current ``parent`` members."""
-
-    children: tuple[str, ...]
-    parent: str
-    on: tuple[str, ...]
-    id_col: str
-
-
 def stacked_members(snapshot: DataFrame, layouts: dict[str, dict[str, Callable[[], Column]]], member_cols: Sequence[str], types: dict[str, T.DataType]) -> DataFrame:
     """Distinct members of every dimension named by a snapshot, in one scan.
 
@@ -253,81 +112,85 @@ def sync_stacked(
     members: DataFrame,
     member_cols: Sequence[str],
     load_ts,
-    parents: Sequence[ParentLookup] = (),
     derived: dict[str, Callable[[], Column]] | None = None,
     sentinel: int | None = 99,
     start: int = 1,
 ) -> DataFrame:
     """New state of several dimensions kept in one table, after one load.
 
-    ``state`` holds ``dimension, member_id``, the member columns, parent ids,
-    attributes and the validity columns. The rules are those of :func:`sync`
-    applied per dimension: absent current members expire at ``t - 1 µs``,
-    members without a current row are inserted with the next free ids of
-    their dimension (never reused, stepping over ``sentinel``), the rest is
-    untouched. Parent ids of inserted members come from the parents' current
-    members after this load.
+    ``state`` holds ``dimension, member_id``, the member columns (the full
+    name path of a member, so a member's parents are part of its key),
+    attributes and the validity columns. One null-safe full outer join of
+    the current members with the load's members decides every row: absent
+    current members expire at ``t - 1 µs``, members without a current row are
+    inserted, the rest is untouched. Ids of inserted members continue above
+    the largest id of their dimension (never reused) and step over
+    ``sentinel``; they are unique but not dense, which keeps the load to a
+    single pass with no global numbering.
     """
     key = ["dimension", *member_cols]
     cols = state.columns
-    cur = state.where(F.col("is_current"))
     hist = state.where(~F.col("is_current"))
+    cur = state.where(F.col("is_current")).withColumn("_cur", F.lit(True))
     present = members.select(*key).withColumn("_present", F.lit(True))
-    marked = _null_safe_join(cur, present, key, "left")
-    kept = marked.where(F.col("_present")).select(*cols)
-    expired = (
-        marked.where(F.col("_present").isNull())
-        .withColumn("valid_to", just_before(load_ts))
-        .withColumn("is_current", F.lit(False))
-        .select(*cols)
-    )
-    fresh = _null_safe_join(members, cur.select(*key), key, "left_anti")
-    ranked = global_rank(fresh, key)
-    # Both side tables hold one row per dimension: a fixed, tiny bound.
-    firsts = ranked.groupBy("dimension").agg(F.min("_rank").alias("_first"))
+    r = present.select(*[F.col(c).alias(f"_r_{c}") for c in key], "_present")
+    j = cur.join(r, [cur[c].eqNullSafe(r[f"_r_{c}"]) for c in key], "full")
+    # One row per dimension: a fixed, tiny side.
     tops = state.groupBy("dimension").agg(F.max("member_id").alias("_top"))
-    base = F.greatest(F.coalesce(F.col("_top") + 1, F.lit(start)), F.lit(start))
-    raw = F.col("_base") + F.col("_rank") - F.col("_first")
+    j = j.withColumn("_dim", F.coalesce(F.col("dimension"), F.col("_r_dimension")))
+    j = j.join(F.broadcast(tops.withColumnRenamed("dimension", "_dim")), "_dim", "left")
+    # The id sequence is taken once per row into its own column: every use
+    # below must see the same value.
+    j = j.withColumn("_seq", F.monotonically_increasing_id())
+    is_cur = F.coalesce(F.col("_cur"), F.lit(False))
+    is_present = F.coalesce(F.col("_present"), F.lit(False))
+    inserted = ~is_cur & is_present
+    expired = is_cur & ~is_present
+    base = F.greatest(F.coalesce(F.col("_top") + 1, F.lit(start)), F.lit(start)).cast("bigint")
+    raw = base + F.col("_seq")
     if sentinel is not None:
-        raw = F.when((F.col("_base") <= sentinel) & (raw >= sentinel), raw + 1).otherwise(raw)
-    numbered = (
-        ranked.join(F.broadcast(firsts), "dimension")
-        .join(F.broadcast(tops), "dimension", "left")
-        .withColumn("_base", base)
-        .withColumn("member_id", raw.cast("bigint"))
-        .drop("_rank", "_first", "_top", "_base")
-    )
+        raw = F.when((base <= sentinel) & (raw >= sentinel), raw + 1).otherwise(raw)
     derived = derived or {}
     t = ts(load_ts)
-    inserted = numbered.select(
-        *[
-            F.col(c)
-            if c in numbered.columns
-            else (derived[c]() if c in derived else F.lit(None)).cast(state.schema[c].dataType).alias(c)
-            for c in cols
-            if c not in ("valid_from", "valid_to", "is_current")
-        ],
-        t.alias("valid_from"),
-        open_end().alias("valid_to"),
-        F.lit(True).alias("is_current"),
+    out = []
+    for c in cols:
+        if c in key:
+            value = F.coalesce(F.col(c), F.col(f"_r_{c}"))
+        elif c == "member_id":
+            value = F.when(inserted, raw).otherwise(F.col(c))
+        elif c == "valid_from":
+            value = F.when(inserted, t).otherwise(F.col(c))
+        elif c == "valid_to":
+            value = F.when(inserted, open_end()).when(expired, just_before(load_ts)).otherwise(F.col(c))
+        elif c == "is_current":
+            value = F.when(inserted, F.lit(True)).when(expired, F.lit(False)).otherwise(F.col(c))
+        else:
+            value = F.col(c)
+        out.append(value.cast(state.schema[c].dataType).alias(c))
+    stepped = j.select(*out)
+    for c, expr in derived.items():
+        fresh = stepped["valid_from"] == t
+        stepped = stepped.withColumn(c, F.when(fresh & F.col(c).isNull(), expr()).otherwise(F.col(c)).cast(state.schema[c].dataType))
+    return hist.select(*cols).unionByName(stepped.select(*cols))
+
+
+def stacked_load_counts(state: DataFrame, loads: DataFrame) -> DataFrame:
+    """Members expired and inserted per dimension by each load.
+
+    ``state`` is the stacked history after the last load and ``loads`` one
+    row per load (``version_code``, ``load_ts``). A load inserted the rows
+    that start at its time and expired those that end one microsecond before
+    it; every dimension of ``dimensions`` gets a row, zeros included.
+    """
+    per = state.select(
+        "dimension",
+        F.col("valid_from").alias("_inserted_at"),
+        F.when(~F.col("is_current"), F.col("valid_to") + F.expr("INTERVAL 1 MICROSECOND")).alias("_expired_at"),
     )
-    current_after = kept.unionByName(inserted)
-    for p in parents:
-        lookup = current_after.where(F.col("dimension") == p.parent).select(
-            *[F.col(c).alias(f"_p_{c}") for c in p.on], F.col("member_id").alias("_p_id")
-        )
-        cond = [inserted[c].eqNullSafe(lookup[f"_p_{c}"]) for c in p.on]
-        inserted = (
-            inserted.join(lookup, cond, "left")
-            .withColumn(p.id_col, F.when(F.col("dimension").isin(*p.children), F.col("_p_id")).otherwise(F.col(p.id_col)))
-            .select(*cols)
-        )
-    return hist.select(*cols).unionByName(kept).unionByName(expired).unionByName(inserted)
-
-
-def stacked_load_counts(state: DataFrame, load_ts) -> DataFrame:
-    """Per dimension: members expired and inserted by the load at ``load_ts``."""
-    return state.groupBy("dimension").agg(
-        F.count_if(F.col("valid_to") == just_before(load_ts)).cast("bigint").alias("expired"),
-        F.count_if(F.col("valid_from") == ts(load_ts)).cast("bigint").alias("inserted"),
+    ins = per.groupBy("dimension", F.col("_inserted_at").alias("load_ts")).agg(F.count(F.lit(1)).alias("inserted"))
+    exp = (
+        per.where(F.col("_expired_at").isNotNull())
+        .groupBy("dimension", F.col("_expired_at").alias("load_ts"))
+        .agg(F.count(F.lit(1)).alias("expired"))
     )
+    return ins.join(exp, ["dimension", "load_ts"], "full").join(loads, "load_ts")

@@ -58,7 +58,6 @@ MEMBER_COLS = [
     "competition_type",
     "actual_date",
 ]
-PARENT_IDS = ["region_id", "zone_id", "cluster_id", "venue_id"]
 ATTRIBUTES: list[tuple[str, T.DataType]] = [
     ("area_sqkm", T.DecimalType(20, 6)),
     ("length_km", T.DecimalType(20, 6)),
@@ -75,7 +74,6 @@ _MEMBER_TYPES = {f.name: f.dataType for f in SCHEDULE_ROWS.fields} | {"actual_da
 DIM_STORE = T.StructType(
     [T.StructField("member_id", T.LongType(), True)]
     + [T.StructField(c, _MEMBER_TYPES[c], True) for c in MEMBER_COLS]
-    + [T.StructField(c, T.LongType(), True) for c in PARENT_IDS]
     + [T.StructField(c, t, True) for c, t in ATTRIBUTES]
     + [
         T.StructField("valid_from", T.TimestampNTZType(), True),
@@ -101,13 +99,6 @@ LAYOUTS: dict[str, dict] = {
     "calendar": {**_names("event_day", "competition_type"), "actual_date": lambda: _c("date_start")},
 }
 
-PARENTS = (
-    dims.ParentLookup(("zones", "clusters", "venues"), "regions", ("region_name",), "region_id"),
-    dims.ParentLookup(("clusters", "venues"), "zones", ("zone_name", "region_name"), "zone_id"),
-    dims.ParentLookup(("venues",), "clusters", ("cluster_name", "region_name", "zone_name"), "cluster_id"),
-    dims.ParentLookup(("subvenues", "sports"), "venues", VENUE_PATH, "venue_id"),
-)
-
 DERIVED = {
     "day_of_week": lambda: F.when(_c("dimension") == "calendar", day_name("actual_date")),
 }
@@ -383,9 +374,7 @@ class ScheduleWarehouse:
             reg = [r for r in reg if r["version_code"] == version_code]
         id_col, cols = OUTPUTS[name]
         store = self.dim_store(reg[-1]["load_id"] if reg else None).where(F.col("dimension") == name)
-        return store.select(
-            F.col("member_id").alias(id_col), *cols, *[c for c in PARENT_IDS if c != id_col], "valid_from", "valid_to", "is_current"
-        )
+        return store.select(F.col("member_id").alias(id_col), *cols, "valid_from", "valid_to", "is_current")
 
     def _log(self, name: str, schema: T.StructType) -> DataFrame:
         p = self.wh.path(name)
@@ -401,12 +390,28 @@ class ScheduleWarehouse:
         return self._log("change_log", CHANGE_LOG)
 
     def dimension_counts(self) -> DataFrame:
-        loaded = [r["version_code"] for r in self.loads()]
-        p = self.wh.path("dim_counts")
-        schema = "version_code string, dimension string, expired bigint, inserted bigint"
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(p).where(F.col("version_code").isin(loaded))
+        """Members expired and inserted per dimension by each registered load.
+
+        Read from the dimension history after the last load: a load inserted
+        the members that start at its time and expired those that end just
+        before it. The register and the dimension list are small.
+        """
+        reg = self.loads()
+        loads = self.spark.createDataFrame(
+            [(r["version_code"], r["valid_from"], r["seq"]) for r in reg], "version_code string, load_ts timestamp_ntz, seq int"
+        )
+        # One row per registered version and dimension: a handful of rows.
+        grid = self.spark.createDataFrame(
+            [(r["version_code"], r["valid_from"], d) for r in reg for d in DIMENSION_NAMES],
+            "version_code string, load_ts timestamp_ntz, dimension string",
+        )
+        counts = dims.stacked_load_counts(self.dim_store(reg[-1]["load_id"] if reg else None), loads.select("load_ts"))
+        return grid.join(counts, ["dimension", "load_ts"], "left").select(
+            "version_code",
+            "dimension",
+            F.coalesce(F.col("expired"), F.lit(0)).cast("bigint").alias("expired"),
+            F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint").alias("inserted"),
+        )
 
     # -- loading -------------------------------------------------------------
     def run(self, until: str | None = None) -> DataFrame:
@@ -456,13 +461,8 @@ class ScheduleWarehouse:
         """Refresh all seven dimensions from one snapshot, written before the facts."""
         state = self.dim_store(prev_id).select(*[f.name for f in DIM_STORE.fields])
         members = dims.stacked_members(snapshot, LAYOUTS, MEMBER_COLS, _MEMBER_TYPES)
-        new_state = dims.sync_stacked(state, members, MEMBER_COLS, t, PARENTS, DERIVED, sentinel=SENTINEL_ID)
+        new_state = dims.sync_stacked(state, members, MEMBER_COLS, t, DERIVED, sentinel=SENTINEL_ID)
         write_parquet(new_state, self.wh.path("dims", f"load={load_id}"), partition_by=["dimension"])
-        counts = dims.stacked_load_counts(self.dim_store(load_id), t).collect()
-        found = {r["dimension"]: (int(r["expired"]), int(r["inserted"])) for r in counts}
-        rows = [(version, d, *found.get(d, (0, 0))) for d in DIMENSION_NAMES]
-        df = self.spark.createDataFrame(rows, "version_code string, dimension string, expired bigint, inserted bigint")
-        df.coalesce(1).write.mode("append").parquet(self.wh.path("dim_counts"))
 
     def _merge_facts(self, snapshot: DataFrame, v: str, t, load_id: str, prev_id: str | None, next_record: int):
         """Merge one snapshot into the current facts and write the load's rows.
