@@ -385,3 +385,24 @@ def event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# -- wide table ---------------------------------------------------------------
+
+REVISION_FIELDS = ["valid_from", "valid_to", "schedule_version_code", "current_version_code", "version_array", "subvenue_name", *TRACKED, "additional_attributes"]
+
+
+def session_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per session: every revision as a struct, oldest first.
+
+    Groups are session keys, which hold at most one revision per loaded
+    version, so the collected arrays stay small whatever the data size; the
+    aggregate is partial before the shuffle.
+    """
+    f = facts(spark, data_dir)
+    rev = F.struct(*[F.col(c) for c in REVISION_FIELDS])
+    return f.groupBy(*SESSION_KEY).agg(
+        F.array_sort(F.collect_list(rev)).alias("revisions"),
+        F.count(F.lit(1)).alias("revision_count"),
+        F.max(F.col("is_current")).alias("is_live"),
+    )

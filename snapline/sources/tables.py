@@ -22,7 +22,11 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read uploaded schedule CSV files with the declared staging schema.
 
     Rows that do not parse are kept with their raw text in ``_corrupt_record``
-    so that validation can report them instead of them vanishing.
+    so that validation can report them instead of them vanishing. Quoted
+    fields may span lines (the attributes column holds JSON text). Queries
+    that select only ``_corrupt_record`` need the parsed rows saved or cached
+    first, as Spark requires. Blanks around values are kept: names that differ
+    only by a trailing blank are different names.
     """
     schema = T.StructType(SCHEDULE_ROWS.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
     return (
@@ -30,7 +34,10 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
         .csv(path)
     )
 

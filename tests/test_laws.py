@@ -184,3 +184,16 @@ def test_venue_profiles_sum_to_snapshot_people(spark, data_dir):
         assert (got[0] or 0) == people and (got[1] or 0) == people
     key = ["venue_name", "region_name", "zone_name", "cluster_name", "profile_date", "time_slot"]
     assert prof.where("is_current").groupBy(*key).count().where("count > 1").count() == 0
+
+
+def test_session_timelines_round_trip(spark, data_dir):
+    from snapline.plans.history import REVISION_FIELDS, session_timelines
+
+    wide = session_timelines(spark, data_dir)
+    back = wide.select(*SESSION_KEY, F.explode("revisions").alias("r")).select(*SESSION_KEY, "r.*")
+    f = loads.scd2_fact_history(spark, data_dir).select(*SESSION_KEY, *REVISION_FIELDS)
+    assert back.exceptAll(f).count() == 0 and f.exceptAll(back).count() == 0
+    assert wide.where(F.col("revision_count") != F.size("revisions")).count() == 0
+    assert wide.where("is_live").count() == f.where(F.col("valid_to") == F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")).count()
+    starts = wide.select(F.transform("revisions", lambda r: r["valid_from"]).alias("s")).collect()
+    assert all(row["s"] == sorted(row["s"]) for row in starts)
