@@ -115,3 +115,104 @@ SELECT {', '.join('r.' + k for k in KEYS)}, r.subvenue_name, {', '.join('r.' + c
        nx.version_code IS NULL AS is_current
 FROM runs r LEFT JOIN chain nx ON nx.idx = r.last_idx + 1
 """
+
+
+# -- dimension histories (ids are not fixed, so they are left out) -----------
+
+DIMENSION_KEYS = {
+    "regions": ["region_name"],
+    "zones": ["zone_name", "region_name"],
+    "clusters": ["cluster_name", "region_name", "zone_name"],
+    "venues": ["venue_name", "region_name", "zone_name", "cluster_name"],
+    "subvenues": ["subvenue_name", "venue_name", "region_name", "zone_name", "cluster_name"],
+    "sports": ["sport_discipline", "venue_name", "region_name", "zone_name", "cluster_name"],
+    "calendar": ["event_day", "competition_type", "date_start"],
+}
+
+
+def dimension_history_sql(dimension: str) -> str:
+    """Members of one dimension as validity intervals: one row per presence run.
+
+    A member is current after a load exactly when that load's snapshot names
+    it, so each run of consecutive chain versions naming it is one row, valid
+    from the run's first load until one microsecond before the load after it.
+    """
+    cols = DIMENSION_KEYS[dimension]
+    named = ", ".join(cols)
+    return FACT_HISTORY_CTE + f""",
+present AS (SELECT DISTINCT idx, {named} FROM snap),
+runs AS (
+  SELECT *, idx - row_number() OVER (PARTITION BY {named} ORDER BY idx) AS run FROM present
+),
+spans AS (SELECT {named}, min(idx) AS first_idx, max(idx) AS last_idx FROM runs GROUP BY {named}, run)
+SELECT {named}, a.t AS valid_from,
+       coalesce(b.t - INTERVAL 1 MICROSECOND, TIMESTAMP '9999-12-31 23:59:59') AS valid_to,
+       b.t IS NULL AS is_current
+FROM spans s JOIN chain a ON a.idx = s.first_idx LEFT JOIN chain b ON b.idx = s.last_idx + 1
+"""
+
+
+# One row per venue name: attributes and validity of its last activation.
+REACTIVATED_VENUES_SQL = FACT_HISTORY_CTE + """,
+present AS (
+  SELECT idx, venue_name, min((region_name, zone_name, cluster_name)) AS p FROM snap GROUP BY idx, venue_name
+),
+runs AS (SELECT *, idx - row_number() OVER (PARTITION BY venue_name ORDER BY idx) AS run FROM present),
+last_run AS (
+  SELECT venue_name, min(idx) AS first_idx, max(idx) AS last_idx, arg_min(p, idx) AS p
+  FROM runs GROUP BY venue_name, run
+  QUALIFY row_number() OVER (PARTITION BY venue_name ORDER BY min(idx) DESC) = 1
+)
+SELECT r.venue_name, r.p[1] AS region_name, r.p[2] AS zone_name, r.p[3] AS cluster_name, a.t AS valid_from,
+       coalesce(b.t, TIMESTAMP '9999-12-31 23:59:59') AS valid_to, b.t IS NULL AS is_current
+FROM last_run r JOIN chain a ON a.idx = r.first_idx LEFT JOIN chain b ON b.idx = r.last_idx + 1
+"""
+
+# One row per (event_day, competition_type): its date and the time it was last
+# inserted, revived or re-dated, and when it was deactivated.
+UPSERTED_CALENDAR_SQL = FACT_HISTORY_CTE + """,
+present AS (SELECT idx, event_day, competition_type, min(date_start) AS d FROM snap GROUP BY ALL),
+day_marks AS (
+  SELECT *, lag(idx) OVER w AS prev_idx, lag(d) OVER w AS prev_d
+  FROM present WINDOW w AS (PARTITION BY event_day, competition_type ORDER BY idx)
+),
+touched AS (
+  SELECT event_day, competition_type, max(idx) FILTER (WHERE prev_idx IS NULL OR prev_idx <> idx - 1 OR d <> prev_d) AS touch_idx,
+         max(idx) AS last_idx, arg_max(d, idx) AS d
+  FROM day_marks GROUP BY ALL
+)
+SELECT x.event_day, x.competition_type, x.d AS actual_date, x.d AS model_date, dayname(x.d) AS day_of_week,
+       a.t AS valid_from, coalesce(b.t, TIMESTAMP '9999-12-31 23:59:59') AS valid_to, b.t IS NULL AS is_current
+FROM touched x JOIN chain a ON a.idx = x.touch_idx LEFT JOIN chain b ON b.idx = x.last_idx + 1
+"""
+
+BRIDGED_ROWS_SQL = STAGING_CTE + f"""
+SELECT a.version_code, v.scenario_code, v.version_number, {', '.join('a.' + k for k in KEYS)}, {', '.join('a.' + c for c in TRACKED)},
+       first(b.additional_attributes ORDER BY w.submitted_at, b.version_code) AS additional_attributes, true AS is_active
+FROM accepted a JOIN version_catalog v USING (version_code)
+JOIN accepted b ON {_same_key('a', 'b')} AND {' AND '.join(f'a.{c} IS NOT DISTINCT FROM b.{c}' for c in TRACKED)}
+JOIN version_catalog w ON w.version_code = b.version_code
+GROUP BY ALL
+"""
+
+EVENTS_BY_VERSION_SQL = STAGING_CTE + f"""
+SELECT v.scenario_code, v.scenario_name, a.version_code, v.version_number, v.status, v.submitted_at,
+       {', '.join('a.' + k for k in KEYS)}, {', '.join('a.' + c for c in TRACKED)}, true AS is_active
+FROM accepted a JOIN version_catalog v USING (version_code)
+"""
+
+# BASE-01 reloaded from the next accepted version of its scenario.
+RELOADED_BRIDGE_SQL = STAGING_CTE + f""",
+nxt AS (
+  SELECT v.version_code FROM version_catalog v JOIN version_catalog b ON b.version_code = 'BASE-01'
+  WHERE v.scenario_code = b.scenario_code AND v.submitted_at > b.submitted_at
+    AND v.version_code IN (SELECT version_code FROM accepted)
+  ORDER BY v.submitted_at, v.version_code LIMIT 1
+),
+s AS (SELECT * FROM accepted WHERE version_code = (SELECT version_code FROM nxt)),
+o AS (SELECT * FROM accepted WHERE version_code = 'BASE-01')
+SELECT 'BASE-01' AS version_code, {', '.join('s.' + k for k in KEYS)}, {', '.join('s.' + c for c in TRACKED)}, true AS is_active FROM s
+UNION ALL
+SELECT 'BASE-01', {', '.join('o.' + k for k in KEYS)}, {', '.join('o.' + c for c in TRACKED)}, false
+FROM o WHERE NOT EXISTS (SELECT 1 FROM s WHERE {_same_key('s', 'o')})
+"""

@@ -65,6 +65,17 @@ CASES = [
     ("tag_deletes", loads.scd2_merge_tag_deletes, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
     ("natural_key", loads.scd2_merge_natural_key, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
     ("in_place", loads.upsert_in_place, scn.IN_PLACE_ROWS_SQL, ("record_id",)),
+    ("dim_regions", loads.dim_regions_sync, scn.dimension_history_sql("regions"), ("region_id", "area_sqkm", "length_km", "geometry")),
+    ("dim_zones", loads.dim_zones_sync, scn.dimension_history_sql("zones"), ("zone_id", "geometry")),
+    ("dim_clusters", loads.dim_clusters_sync, scn.dimension_history_sql("clusters"), ("cluster_id",)),
+    ("dim_venues", loads.dim_venues_sync, scn.dimension_history_sql("venues"), ("venue_id", "status_id", "latitude", "longitude", "capacity")),
+    ("dim_subvenues", loads.dim_subvenues_sync, scn.dimension_history_sql("subvenues"), ("subvenue_id", "capacity")),
+    ("dim_sports", loads.dim_sports_sync, scn.dimension_history_sql("sports"), ("sport_id",)),
+    ("reactivated", loads.dim_reactivate, scn.REACTIVATED_VENUES_SQL, ("venue_id",)),
+    ("calendar_upsert", loads.dim_calendar_upsert, scn.UPSERTED_CALENDAR_SQL, ("day_id",)),
+    ("bridge", scenarios.bridge_load, scn.BRIDGED_ROWS_SQL, ("event_id", "detail_id")),
+    ("event_by_version", scenarios.event_by_version, scn.EVENTS_BY_VERSION_SQL, ("event_id", "detail_id")),
+    ("bridge_reload", scenarios.bridge_reload, scn.RELOADED_BRIDGE_SQL, ("event_id", "detail_id")),
 ]
 
 
@@ -73,3 +84,12 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, name, job, sql, drop):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql, drop)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_calendar_dimension_matches_reference_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    cal = loads.dim_calendar_sync(spark, data_dir).withColumnRenamed("actual_date", "date_start")
+    assert_same(cal, duck(data_dir), scn.dimension_history_sql("calendar"), ("day_id", "day_of_week", "model_date"))
+    days = cal.where("day_of_week <> date_format(date_start, 'EEEE') OR model_date IS NOT NULL")
+    assert days.count() == 0
