@@ -243,3 +243,35 @@ def test_with_defaults_fills_and_casts(spark):
     out = with_defaults(df, schema, {"is_current": True})
     assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "a", True), (2, None, True)]
+
+
+def test_facility_sync_matches_seven_attributes(spark):
+    from snapline.operators.facilities import empty_facilities, sync_facilities
+
+    schema = "nc_fac_name string, nc_fac_code string, details string, status_id bigint, region_id bigint, latitude decimal(21,4), longitude decimal(21,4)"
+    d = decimal.Decimal
+    first = [
+        ("Depot", "D1", None, 1, 10, d("-33.8000"), d("151.2000")),
+        ("Hotel", "H1", "west wing", 1, 10, d("-33.9000"), d("151.1000")),
+        ("Orphan", "O1", None, 7, 10, d("0.0000"), d("0.0000")),  # status 7 is not a current member: left out
+    ]
+    second = [
+        ("Depot", "D1", "", 1, 10, d("-33.8000"), d("151.2000")),  # empty details match missing details
+        ("Hotel", "H1", "east wing", 1, 10, d("-33.9000"), d("151.1000")),  # changed details: a new member
+    ]
+    statuses = spark.createDataFrame([(1,)], "status_id bigint")
+    regions = spark.createDataFrame([(10,)], "region_id bigint")
+    state = empty_facilities(spark)
+    for t, rows in [("2031-01-01 00:00:00", first), ("2031-02-01 00:00:00", second)]:
+        out = sync_facilities(state, spark.createDataFrame(rows, schema), statuses, regions, t)
+        state = spark.createDataFrame(out.collect(), out.schema)
+    got = sorted((r["nc_fac_name"], r["details"], r["is_current"], str(r["valid_to"])[:19]) for r in state.collect())
+    assert got == [
+        ("Depot", None, True, "9999-12-31 23:59:59"),
+        ("Hotel", "east wing", True, "9999-12-31 23:59:59"),
+        ("Hotel", "west wing", False, "2031-01-31 23:59:59"),
+    ]
+    ids = [r["nc_fac_id"] for r in state.collect()]
+    assert len(set(ids)) == 3
+    depot = [r for r in state.collect() if r["nc_fac_name"] == "Depot"][0]
+    assert depot["geometry"] == "SRID=4326;POINT(151.2000 -33.8000)"
