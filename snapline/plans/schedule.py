@@ -377,11 +377,14 @@ class ScheduleWarehouse:
         return store.select(F.col("member_id").alias(id_col), *cols, "valid_from", "valid_to", "is_current")
 
     def _log(self, name: str, schema: T.StructType) -> DataFrame:
+        """A per-load log, read from the folders of registered loads only."""
         p = self.wh.path(name)
-        loaded = [r["version_code"] for r in self.loads()]
-        if not path_exists(self.spark, p):
+        loaded = [r["load_id"] for r in self.loads()]
+        if not loaded or not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(p).where(F.col("load_version_code").isin(loaded))
+        full = T.StructType(schema.fields + [T.StructField("load", T.StringType())])
+        logs = self.spark.read.schema(full).option("basePath", p).parquet(p)
+        return logs.where(F.col("load").isin(loaded)).drop("load")
 
     def audit(self) -> DataFrame:
         return self._log("audit", AUDIT)
@@ -451,9 +454,15 @@ class ScheduleWarehouse:
             counts, next_record = self._merge_facts(snapshot, v, t, load_id, prev_id, next_record)
         finally:
             snapshot.unpersist()
-        self.wh.append_register(seq, load_id, v, entry.description, t, next_record)
-        self.wh.append_load_report(
-            [(position, v, "loaded", counts["INSERT"] + counts["UPDATE"], counts["EXPIRE"], counts["DELETE"], counts["UNCHANGED"])]
+        self.wh.append_register(
+            seq,
+            load_id,
+            v,
+            entry.description,
+            t,
+            next_record,
+            position,
+            (counts["INSERT"] + counts["UPDATE"], counts["EXPIRE"], counts["DELETE"], counts["UNCHANGED"]),
         )
         return {"seq": seq, "load_id": load_id, "version_code": v, "valid_from": t, "next_record_id": next_record}
 
@@ -480,10 +489,12 @@ class ScheduleWarehouse:
             )
             path = self.wh.fact_load_path(load_id)
             write_parquet(rows, path, partition_by=["is_current"])
+            # Logs are appended as one new folder per load; readers follow only
+            # registered loads, so a failed and repeated load is logged once.
             if self.model == "scd2_audited":
-                scd2.audit_rows(joined, v, t).write.mode("append").parquet(self.wh.path("audit"))
+                write_parquet(scd2.audit_rows(joined, v, t), self.wh.path("audit", f"load={load_id}"))
             if self.model == "upsert_in_place":
-                scd2.change_log_rows(joined, v, t).write.mode("append").parquet(self.wh.path("change_log"))
+                write_parquet(scd2.change_log_rows(joined, v, t), self.wh.path("change_log", f"load={load_id}"))
         finally:
             joined.unpersist()
         written = self.spark.read.schema(FACT_STORE).parquet(path)

@@ -35,6 +35,12 @@ REGISTER = T.StructType(
         T.StructField("version_description", T.StringType(), True),
         T.StructField("valid_from", T.TimestampNTZType(), True),
         T.StructField("next_record_id", T.LongType(), True),
+        # The load's report travels in its register row: one append commits both.
+        T.StructField("position", T.IntegerType(), True),
+        T.StructField("inserted", T.LongType(), True),
+        T.StructField("expired", T.LongType(), True),
+        T.StructField("deleted", T.LongType(), True),
+        T.StructField("unchanged", T.LongType(), True),
     ]
 )
 
@@ -79,7 +85,7 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-FORMAT = "w3"
+FORMAT = "w5"
 
 
 ROOT_CONF = "snapline.warehouse.root"
@@ -167,10 +173,19 @@ class Warehouse:
         return [dict(r) for r in _SMALL[key]]
 
     def append_register(
-        self, seq: int, load_id: str, version_code: str, description: str | None, valid_from, next_record_id: int
+        self,
+        seq: int,
+        load_id: str,
+        version_code: str,
+        description: str | None,
+        valid_from,
+        next_record_id: int,
+        position: int,
+        counts: tuple[int, int, int, int],
     ) -> None:
+        """Commit a load: its register row, with the load's report counts."""
         current = self.registered()
-        values = (seq, load_id, version_code, description, valid_from, next_record_id)
+        values = (seq, load_id, version_code, description, valid_from, next_record_id, position, *counts)
         row = self.spark.createDataFrame([values], REGISTER)
         append_parquet(row.coalesce(1), self.path("register"))
         _SMALL[self.path("register")] = current + [dict(zip(REGISTER.fieldNames(), values))]
@@ -201,10 +216,15 @@ class Warehouse:
         return list(_SMALL[key])
 
     def load_report(self) -> DataFrame:
-        """One row per processed version (from the in-process copy of the report)."""
-        return self.spark.createDataFrame(self.load_report_rows(), LOAD_REPORT)
+        """One row per processed version: registered loads and rejected versions, in chain order."""
+        loaded = [
+            (r["position"], r["version_code"], "loaded", r["inserted"], r["expired"], r["deleted"], r["unchanged"])
+            for r in self.registered()
+        ]
+        return self.spark.createDataFrame(sorted(loaded + self.load_report_rows()), LOAD_REPORT)
 
     def append_load_report(self, rows: list[tuple]) -> None:
+        """Record versions that were processed without a load (rejected ones)."""
         if rows:
             current = self.load_report_rows()
             append_parquet(self.spark.createDataFrame(rows, LOAD_REPORT).coalesce(1), self.path("loads"))
