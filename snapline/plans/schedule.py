@@ -16,6 +16,8 @@ resumed after a failure; the register only ever names complete loads.
 
 from __future__ import annotations
 
+import uuid
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -361,6 +363,31 @@ class ScheduleWarehouse:
             return self.spark.createDataFrame([], FACT_STORE).withColumn("is_current", F.lit(True))
         return self.spark.read.schema(FACT_STORE).parquet(p).withColumn("is_current", F.lit(True))
 
+    @contextmanager
+    def bucketed_current(self, last: dict | None):
+        """The current rows of the last load, read as a table bucketed by session hash.
+
+        The load wrote its rows bucketed by ``hash_key``; declaring its
+        current folder as an external bucketed table lets the next merge join
+        on ``hash_key`` shuffle only the snapshot side. The table definition
+        lives only for the merge; dropping it keeps the files.
+        """
+        buckets = last.get("state_buckets") if last else None
+        folder = self.wh.fact_load_path(last["load_id"]) + "/is_current=true" if last else None
+        if not buckets or not path_exists(self.spark, folder):
+            yield self.current_store(last["load_id"] if last else None)
+            return
+        name = f"snapline_state_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_STORE.fields)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (hash_key) SORTED BY (hash_key) "
+            f"INTO {int(buckets)} BUCKETS LOCATION '{folder}'"
+        )
+        try:
+            yield self.spark.table(name).withColumn("is_current", F.lit(True))
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def dim_store(self, load_id: str | None) -> DataFrame:
         """The stacked dimension table after a load (all seven dimensions)."""
         if load_id is None:
@@ -451,7 +478,8 @@ class ScheduleWarehouse:
             if self.refresh_dims:
                 self.refresh_dimensions(snapshot, t, load_id, prev_id, v)
             next_record = last["next_record_id"] if last else 1
-            counts, next_record = self._merge_facts(snapshot, v, t, load_id, prev_id, next_record)
+            buckets = self.state_buckets()
+            counts, next_record = self._merge_facts(snapshot, v, t, load_id, last, next_record)
         finally:
             snapshot.unpersist()
         self.wh.append_register(
@@ -463,8 +491,16 @@ class ScheduleWarehouse:
             next_record,
             position,
             (counts["INSERT"] + counts["UPDATE"], counts["EXPIRE"], counts["DELETE"], counts["UNCHANGED"]),
+            buckets,
         )
-        return {"seq": seq, "load_id": load_id, "version_code": v, "valid_from": t, "next_record_id": next_record}
+        return {
+            "seq": seq,
+            "load_id": load_id,
+            "version_code": v,
+            "valid_from": t,
+            "next_record_id": next_record,
+            "state_buckets": buckets,
+        }
 
     def refresh_dimensions(self, snapshot: DataFrame, t, load_id: str, prev_id: str | None, version: str) -> None:
         """Refresh all seven dimensions from one snapshot, written before the facts."""
@@ -473,14 +509,17 @@ class ScheduleWarehouse:
         new_state = dims.sync_stacked(state, members, MEMBER_COLS, t, DERIVED, sentinel=SENTINEL_ID)
         write_parquet(new_state, self.wh.path("dims", f"load={load_id}"), partition_by=["dimension"])
 
-    def _merge_facts(self, snapshot: DataFrame, v: str, t, load_id: str, prev_id: str | None, next_record: int):
+    def _merge_facts(self, snapshot: DataFrame, v: str, t, load_id: str, last: dict | None, next_record: int):
         """Merge one snapshot into the current facts and write the load's rows.
 
         New revisions are numbered ``next_record + monotonically_increasing_id``:
         unique without a global sort. One aggregate over the written rows gives
         the case counts and the next free record id.
         """
-        current = self.current_store(prev_id)
+        with self.bucketed_current(last) as current:
+            return self._merge_into(current, snapshot, v, t, load_id, next_record)
+
+    def _merge_into(self, current: DataFrame, snapshot: DataFrame, v: str, t, load_id: str, next_record: int):
         joined = scd2.join_states(current, scd2.prepare_snapshot(snapshot), self.rules).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows = scd2.stored_rows(joined, v, t, self.rules)
@@ -488,7 +527,7 @@ class ScheduleWarehouse:
                 "record_id", F.coalesce(F.col("record_id"), F.lit(next_record) + F.monotonically_increasing_id())
             )
             path = self.wh.fact_load_path(load_id)
-            write_parquet(rows, path, partition_by=["is_current"])
+            self._write_bucketed(rows, path)
             # Logs are appended as one new folder per load; readers follow only
             # registered loads, so a failed and repeated load is logged once.
             if self.model == "scd2_audited":
@@ -506,6 +545,29 @@ class ScheduleWarehouse:
             top = max(top, int(r["top"]))
         return counts, top + 1
 
+    def state_buckets(self) -> int:
+        """Buckets of stored fact rows: ``snapline.state.buckets``, else the shuffle partitions."""
+        conf = self.spark.conf.get("snapline.state.buckets", None) or self.spark.conf.get("spark.sql.shuffle.partitions")
+        return int(conf)
+
+    def _write_bucketed(self, rows: DataFrame, path: str) -> None:
+        """Write a load's rows by ``is_current``, bucketed and sorted by session hash.
+
+        The table definition only serves the write and is dropped after it;
+        the files stay where ``path`` says.
+        """
+        name = f"snapline_load_{uuid.uuid4().hex[:12]}"
+        try:
+            (
+                rows.write.partitionBy("is_current")
+                .bucketBy(self.state_buckets(), "hash_key")
+                .sortBy("hash_key")
+                .option("path", path)
+                .saveAsTable(name)
+            )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     # -- id lookups ----------------------------------------------------------
     def resolve_keys(self) -> DataFrame:
         """Each loaded snapshot with the ids of the members current after its load."""

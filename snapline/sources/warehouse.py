@@ -41,6 +41,8 @@ REGISTER = T.StructType(
         T.StructField("expired", T.LongType(), True),
         T.StructField("deleted", T.LongType(), True),
         T.StructField("unchanged", T.LongType(), True),
+        # Buckets (by session hash) of the load's stored rows.
+        T.StructField("state_buckets", T.IntegerType(), True),
     ]
 )
 
@@ -85,7 +87,7 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-FORMAT = "w5"
+FORMAT = "w6"
 
 
 ROOT_CONF = "snapline.warehouse.root"
@@ -182,10 +184,11 @@ class Warehouse:
         next_record_id: int,
         position: int,
         counts: tuple[int, int, int, int],
+        state_buckets: int,
     ) -> None:
         """Commit a load: its register row, with the load's report counts."""
         current = self.registered()
-        values = (seq, load_id, version_code, description, valid_from, next_record_id, position, *counts)
+        values = (seq, load_id, version_code, description, valid_from, next_record_id, position, *counts, state_buckets)
         row = self.spark.createDataFrame([values], REGISTER)
         append_parquet(row.coalesce(1), self.path("register"))
         _SMALL[self.path("register")] = current + [dict(zip(REGISTER.fieldNames(), values))]
