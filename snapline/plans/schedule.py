@@ -570,15 +570,25 @@ class ScheduleWarehouse:
 
     # -- id lookups ----------------------------------------------------------
     def resolve_keys(self) -> DataFrame:
-        """Each loaded snapshot with the ids of the members current after its load."""
-        out = None
-        for r in self.loads():
-            snap = self.staging.snapshot(r["version_code"]).select("version_code", *SESSION_KEY, "subvenue_name")
-            resolved = resolve_ids(snap, self.dim_store(r["load_id"]).where(F.col("is_current")))
-            out = resolved if out is None else out.unionByName(resolved)
-        if out is None:
+        """Each loaded snapshot with the ids of the members current after its load.
+
+        One lookup per dimension covers every version: a member was current
+        after the load at ``t`` when ``valid_from <= t <= valid_to`` (members
+        expire one microsecond before the load that drops them), read from
+        the dimension history after the last load.
+        """
+        reg = self.loads()
+        if not reg:
             return self.spark.createDataFrame([], RESOLVED)
-        return out
+        loads = self.spark.createDataFrame(
+            [(r["version_code"], r["valid_from"]) for r in reg], "version_code string, load_ts timestamp_ntz"
+        )
+        rows = (
+            self.staging.clean()
+            .join(bounded_broadcast(loads), "version_code")
+            .select("version_code", "load_ts", *SESSION_KEY, "subvenue_name")
+        )
+        return resolve_ids(rows, self.dim_store(reg[-1]["load_id"])).drop("load_ts")
 
 
 RESOLVED = T.StructType(
@@ -588,11 +598,12 @@ RESOLVED = T.StructType(
 )
 
 
-def resolve_ids(snapshot: DataFrame, current: DataFrame) -> DataFrame:
-    """Replace names by the ids of current members, matched on full match keys.
+def resolve_ids(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Replace names by the ids of members current at each row's ``load_ts``.
 
-    Every lookup is a left join on the dimension's whole match key, which is
-    unique among current members, so row counts never grow; a miss gives
+    Every lookup is a left join on the dimension's whole match key, with the
+    member's validity covering the load time; the match key is unique among
+    members current at one time, so row counts never grow, and a miss gives
     NULL. The 'Not Applicable' subvenue maps to the sentinel id.
     """
     lookups = [
@@ -604,15 +615,18 @@ def resolve_ids(snapshot: DataFrame, current: DataFrame) -> DataFrame:
         ("sports", {"sport_discipline": "sport_discipline", **{n: n for n in VENUE_PATH}}, "sport_id"),
         ("calendar", {"event_day": "event_day", "competition_type": "competition_type", "date_start": "actual_date"}, "day_id"),
     ]
-    out = snapshot
+    out = rows
     for dim, on, id_col in lookups:
-        right = current.where(F.col("dimension") == dim).select(
-            *[F.col(d).alias(f"_{dim}_{s}") for s, d in on.items()], F.col("member_id").alias(id_col)
+        right = members.where(F.col("dimension") == dim).select(
+            *[F.col(d).alias(f"_{dim}_{s}") for s, d in on.items()],
+            F.col("member_id").alias(id_col),
+            F.col("valid_from").alias("_vf"),
+            F.col("valid_to").alias("_vt"),
         )
-        cond = [out[s] == right[f"_{dim}_{s}"] for s in on]
-        out = out.join(right, cond, "left").drop(*[f"_{dim}_{s}" for s in on])
+        cond = [out[s] == right[f"_{dim}_{s}"] for s in on] + [right["_vf"] <= out["load_ts"], out["load_ts"] <= right["_vt"]]
+        out = out.join(right, cond, "left").drop(*[f"_{dim}_{s}" for s in on], "_vf", "_vt")
     out = out.withColumn(
         "subvenue_id",
         F.when(F.col("subvenue_name") == NOT_APPLICABLE, F.lit(SENTINEL_ID).cast("bigint")).otherwise(F.col("subvenue_id")),
     )
-    return out.select(*[f.name for f in RESOLVED.fields])
+    return out.select(*[f.name for f in RESOLVED.fields], "load_ts")

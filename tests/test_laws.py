@@ -197,3 +197,32 @@ def test_session_timelines_round_trip(spark, data_dir):
     assert wide.where("is_live").count() == f.where(F.col("valid_to") == F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")).count()
     starts = wide.select(F.transform("revisions", lambda r: r["valid_from"]).alias("s")).collect()
     assert all(row["s"] == sorted(row["s"]) for row in starts)
+
+
+def test_resolved_ids_are_members_current_after_each_load(spark, data_dir):
+    from snapline.plans.common import model
+
+    wh = model(spark, data_dir)
+    resolved = loads.resolve_keys(spark, data_dir).join(
+        intake.ingest_schedule_files(spark, data_dir).select("version_code", *SESSION_KEY, "subvenue_name"),
+        ["version_code", *SESSION_KEY],
+    ).collect()
+    lookups = {
+        "regions": (["region_name"], "region_id"),
+        "zones": (["zone_name", "region_name"], "zone_id"),
+        "clusters": (["cluster_name", "region_name", "zone_name"], "cluster_id"),
+        "venues": (["venue_name", "region_name", "zone_name", "cluster_name"], "venue_id"),
+        "sports": (["sport_discipline", "venue_name", "region_name", "zone_name", "cluster_name"], "sport_id"),
+        "subvenues": (["subvenue_name", "venue_name", "region_name", "zone_name", "cluster_name"], "subvenue_id"),
+        "calendar": (["event_day", "competition_type", "actual_date"], "day_id"),
+    }
+    for load in wh.loads():
+        v = load["version_code"]
+        rows = [r for r in resolved if r["version_code"] == v]
+        for name, (key, id_col) in lookups.items():
+            members = wh.dimension(name, v).where("is_current").collect()
+            ids = {tuple(m[k] for k in key): m[id_col] for m in members}
+            for r in rows:
+                names = tuple(r["date_start"] if k == "actual_date" else r[k] for k in key)
+                want = 99 if name == "subvenues" and names[0] == "Not Applicable" else ids.get(names)
+                assert r[id_col] == want, (v, name, names)
