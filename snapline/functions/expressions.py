@@ -103,11 +103,6 @@ def day_name(c: str | Column) -> Column:
     return F.date_format(col_or(c), "EEEE")
 
 
-def padded_day_name(c: str | Column) -> Column:
-    """Day name blank-padded to nine characters, as SQL ``to_char(d, 'Day')``."""
-    return F.rpad(day_name(c), 9, " ")
-
-
 def make_point(longitude: str | Column, latitude: str | Column, srid: int = 4326) -> Column:
     """EWKT point ``SRID=<srid>;POINT(lon lat)``; NULL when a coordinate is NULL."""
     return F.concat(
@@ -144,70 +139,8 @@ def differs(left: str | Column, right: str | Column) -> Column:
     return ~col_or(left).eqNullSafe(col_or(right))
 
 
-def any_differs(left_prefix: str, right_prefix: str, cols: Sequence[str]) -> Column:
-    out = F.lit(False)
-    for c in cols:
-        out = out | differs(F.col(f"{left_prefix}.{c}"), F.col(f"{right_prefix}.{c}"))
-    return out
-
-
 def version_array_add(arr: str | Column, version: str | Column) -> Column:
     """Append ``version`` unless present; a NULL array counts as empty."""
     a = F.coalesce(col_or(arr), F.array().cast("array<string>"))
     v = col_or(version)
     return F.when(F.array_contains(a, v), a).otherwise(F.array_append(a, v))
-
-
-# -- change maps ------------------------------------------------------------
-
-
-def change_entries(old: str, new: str, cols: Sequence[str]) -> Column:
-    """Array of ``(field, old, new, differs)`` structs for the given columns.
-
-    ``old`` and ``new`` are struct-column or alias prefixes.
-    """
-    return F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("field"),
-                field_text(F.col(f"{old}.{c}")).alias("old"),
-                field_text(F.col(f"{new}.{c}")).alias("new"),
-                differs(F.col(f"{old}.{c}"), F.col(f"{new}.{c}")).alias("differs"),
-            )
-            for c in cols
-        ]
-    )
-
-
-def changed_map(entries: Column, side: str = "new", drop_null: bool = True) -> Column:
-    """``map<string,string>`` of the differing fields to their ``side`` value.
-
-    With ``drop_null`` a field whose value on that side is NULL is left out,
-    the way a JSON object with NULLs stripped hides a change to NULL.
-    """
-    kept = F.filter(
-        entries,
-        (lambda e: e["differs"] & e[side].isNotNull()) if drop_null else (lambda e: e["differs"]),
-    )
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["field"], e[side])))
-
-
-def old_new_map(entries: Column) -> Column:
-    """``map<string, struct<old,new>>`` of the differing fields."""
-    kept = F.filter(entries, lambda e: e["differs"])
-    return F.map_from_entries(
-        F.transform(kept, lambda e: F.struct(e["field"], F.struct(e["old"].alias("old"), e["new"].alias("new"))))
-    )
-
-
-def image_map(prefix: str, cols: Sequence[str]) -> Column:
-    """``map<string,string>`` of every listed field to its value (NULLs kept)."""
-    return F.map_from_arrays(
-        F.array(*[F.lit(c) for c in cols]),
-        F.array(*[field_text(F.col(f"{prefix}.{c}")) for c in cols]),
-    )
-
-
-def changed_names(entries: Column) -> Column:
-    """Sorted names of the differing fields."""
-    return F.array_sort(F.transform(F.filter(entries, lambda e: e["differs"]), lambda e: e["field"]))

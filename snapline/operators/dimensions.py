@@ -23,15 +23,6 @@ from snapline.functions.expressions import just_before, open_end, ts
 from snapline.operators.keys import assign_surrogate_keys
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols]
-    out = left.join(r, cond, how)
-    if how in ("left_anti", "left_semi"):
-        return out
-    return out.drop(*[f"_r_{c}" for c in cols])
-
-
 # -- one row per name -------------------------------------------------------
 
 

@@ -185,17 +185,6 @@ def stored_rows(joined: DataFrame, version: str, load_ts, rules: MergeRules) ->
     return closed_rows.unionByName(current_rows)
 
 
-def case_counts(joined: DataFrame) -> dict[str, int]:
-    """Number of keys per case of one load (a single small aggregate)."""
-    row = joined.agg(
-        F.count_if(F.col("_new")).alias("new"),
-        F.count_if(F.col("_changed")).alias("changed"),
-        F.count_if(F.col("_gone")).alias("gone"),
-        F.count_if(~F.col("_new") & ~F.col("_gone") & ~F.col("_changed")).alias("unchanged"),
-    ).collect()[0]
-    return {k: int(row[k] or 0) for k in ("new", "changed", "gone", "unchanged")}
-
-
 # -- change records written by the same load --------------------------------
 
 

@@ -89,6 +89,3 @@ def as_of_rows(fact: DataFrame, t) -> DataFrame:
 def key_cols() -> list[str]:
     return list(SESSION_KEY)
 
-
-def fact_cols() -> list[str]:
-    return list(FACT_COLUMNS)

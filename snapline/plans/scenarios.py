@@ -63,10 +63,6 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(bounded_broadcast(cat), "version_code")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
     rows = scenario_rows(spark, data_dir).select(
         "version_code", *CATALOG_COLS, *SESSION_KEY, *TRACKED, "additional_attributes"

@@ -137,8 +137,3 @@ def register_sql(spark: SparkSession, data_dir: str) -> list[str]:
         "compare_versions",
     ]
 
-
-def records_for_version_sql(spark: SparkSession, data_dir: str, version_code: str = "BASE-02"):
-    """Current revisions whose lineage contains ``version_code``, through the SQL table function."""
-    register_sql(spark, data_dir)
-    return spark.sql("SELECT * FROM get_records_for_version(:v)", args={"v": version_code})

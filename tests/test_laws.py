@@ -12,7 +12,8 @@ from snapline.plans import history, intake, loads, scenarios
 from snapline.plans import reference_sql as ref
 from snapline.plans.common import load_times
 from snapline.sources.schemas import SESSION_KEY
-from snapline.streaming.snapshots import stream_snapshots
+from snapline.sources.warehouse import default_root
+from snapline.streaming.snapshots import late_rows, stream_snapshots
 
 DIRS = ["small_dir", "odd_dir"]
 
@@ -162,6 +163,9 @@ def test_stream_equals_batch_without_late_rows(spark, small_dir):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     again = stream_snapshots(spark, small_dir).drop("record_id")
     assert again.count() == streamed.count()
+    late_sql = late_free.replace("WHERE b.complete_at IS NULL OR s.received_at <= b.complete_at", "WHERE s.received_at > b.complete_at")
+    late = late_rows(spark, default_root(spark, small_dir, "stream"))
+    assert late.count() == con.sql(f"SELECT count(*) FROM ({late_sql})").fetchall()[0][0]
 
 
 def test_one_pass_history_equals_loaded_history(spark, data_dir):
