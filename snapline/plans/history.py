@@ -178,13 +178,15 @@ def _snapshots_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets and sessions per day for every loaded version, with the change from the previous one."""
     per = _tickets(_snapshots_as_loaded(spark, data_dir), ["version_code", "seq", "date_start"])
-    prev = per.select((F.col("seq") + 1).alias("seq"), "date_start", F.col("tickets").alias("_prev"))
-    return per.join(prev, ["seq", "date_start"], "left").select(
+    # A day's rows hold at most one row per loaded version.
+    w = Window.partitionBy("date_start").orderBy("seq")
+    previous = F.when(F.lag("seq").over(w) == F.col("seq") - 1, F.lag("tickets").over(w))
+    return per.select(
         "version_code",
         "date_start",
         "tickets",
         "sessions",
-        (F.col("tickets") - F.col("_prev")).alias("change_from_previous"),
+        (F.col("tickets") - previous).alias("change_from_previous"),
     )
 
 
