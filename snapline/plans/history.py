@@ -156,23 +156,29 @@ def tickets_by_day_region_as_of(spark: SparkSession, data_dir: str, t=None) -> D
 
 def _register_df(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded versions with their load time and order (one row per version)."""
-    reg = model(spark, data_dir).wh.version_register()
-    order = Window.orderBy("valid_from", "version_code")
-    return reg.select("version_code", F.col("valid_from").alias("load_ts"), F.row_number().over(order).alias("seq"))
+    return spark.createDataFrame(
+        [(r["version_code"], r["t"], i) for i, r in enumerate(load_times(spark, data_dir), start=1)],
+        "version_code string, load_ts timestamp_ntz, seq int",
+    )
 
 
 def _snapshots_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's snapshot as loaded: the revisions valid at its load time.
 
-    A range join of the facts with the register; the register holds one row
-    per loaded version, a bounded side that is broadcast.
+    Revisions start and end at load times, so two equi-lookups in the
+    register give the first version a revision was valid in and the version
+    that ended it; exploding that range emits the revision once per version
+    it belonged to, with no comparison against the other versions.
     """
     f = facts(spark, data_dir)
     reg = _register_df(spark, data_dir)
-    return f.join(
-        bounded_broadcast(reg),
-        (f["valid_from"] <= reg["load_ts"]) & (reg["load_ts"] < f["valid_to"]),
-    )
+    n = reg.count()
+    starts = bounded_broadcast(reg.select(F.col("load_ts").alias("valid_from"), F.col("seq").alias("_first")))
+    ends = bounded_broadcast(reg.select(F.col("load_ts").alias("valid_to"), F.col("seq").alias("_end")))
+    spans = f.join(starts, "valid_from").join(ends, "valid_to", "left")
+    last = F.coalesce(F.col("_end"), F.lit(n + 1)) - 1
+    spans = spans.where(last >= F.col("_first")).withColumn("seq", F.explode(F.sequence(F.col("_first"), last)))
+    return spans.drop("_first", "_end").join(bounded_broadcast(reg.select("seq", "version_code", "load_ts")), "seq")
 
 
 def version_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:
