@@ -1,7 +1,7 @@
 """Declared schemas of the input and stored tables.
 
 Tables are always read with these schemas: nothing is inferred, so a file that
-drifts from the contract fails at read time instead of silently changing types.
+drifts from its declared types fails at read time instead of silently changing types.
 """
 
 from __future__ import annotations
