@@ -122,3 +122,18 @@ INVERTED_LEGACY_RANGES_SQL = """
 SELECT 'legacy_events' AS source, CAST(event_id AS VARCHAR) AS row_key, datetime_start AS start_value, datetime_finish AS end_value
 FROM legacy_events WHERE datetime_finish < datetime_start
 """
+
+UNTICKETED_ESTIMATES_SQL = """
+SELECT sport_id, region_id, day_id, min(datetime_start) AS start, max(datetime_finish) AS finish,
+       min(unticketed) AS low_attendance, CAST(round(avg(unticketed)) AS BIGINT) AS medium_attendance,
+       max(unticketed) AS high_attendance, count(*) AS sessions
+FROM legacy_events WHERE unticketed IS NOT NULL
+GROUP BY sport_id, region_id, day_id
+"""
+
+MIGRATED_UNTICKETED_SQL = f"""
+WITH est AS ({UNTICKETED_ESTIMATES_SQL})
+SELECT e.sport_id, s.sport_discipline, e.region_id, r.region AS region_name, e.day_id, e.start, e.finish,
+       e.low_attendance, e.medium_attendance, e.high_attendance, e.sessions, {_VALIDITY}
+FROM est e LEFT JOIN legacy_sports s ON s.sport_id = e.sport_id LEFT JOIN legacy_regions r ON r.region_id = e.region_id
+"""
