@@ -230,3 +230,15 @@ def test_resolved_ids_are_members_current_after_each_load(spark, data_dir):
                 names = tuple(r["date_start"] if k == "actual_date" else r[k] for k in key)
                 want = 99 if name == "subvenues" and names[0] == "Not Applicable" else ids.get(names)
                 assert r[id_col] == want, (v, name, names)
+
+
+def test_keyed_dimension_counts_add_up(spark, data_dir):
+    venues = loads.dim_reactivate(spark, data_dir)
+    counts = {(r["version_code"], r["action"]): r["n"] for r in loads.venue_reactivation_counts(spark, data_dir).collect()}
+    assert sum(n for (_, a), n in counts.items() if a == "INSERT") == venues.count()
+    deact = sum(n for (_, a), n in counts.items() if a == "DEACTIVATE")
+    react = sum(n for (_, a), n in counts.items() if a == "REACTIVATE")
+    assert deact - react == venues.where(~F.col("is_current")).count()
+    days = loads.dim_calendar_upsert(spark, data_dir)
+    day_counts = loads.calendar_upsert_counts(spark, data_dir).collect()
+    assert sum(r["n"] for r in day_counts if r["action"] == "INSERT") == days.count()
