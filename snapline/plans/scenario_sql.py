@@ -9,7 +9,6 @@ Built on the staging and chain statements of
 from __future__ import annotations
 
 from snapline.plans.reference_sql import (
-    FACT_COLUMNS,
     FACT_HISTORY_CTE,
     KEY,
     KEYS,

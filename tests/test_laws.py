@@ -1,15 +1,12 @@
 """Laws the fact models, dimensions and staging layers must keep."""
 
-import os
 import tempfile
 
-import duckdb
 import pyspark.sql.functions as F
 import pytest
 
-from compare import assert_same, duck
+from compare import duck
 from snapline.plans import history, intake, loads, scenarios
-from snapline.plans import reference_sql as ref
 from snapline.plans.common import load_times
 from snapline.sources.schemas import SESSION_KEY
 from snapline.sources.warehouse import default_root
