@@ -2,8 +2,12 @@
 
 On a cluster the session comes from the platform; these settings are the ones
 that matter for the jobs: adaptive execution (runtime join choice, skew
-splitting, partition coalescing), UTC session time, and a shared checkpoint
-folder for lineage cuts and the warehouse tables.
+splitting, partition coalescing toward a target partition size), scan splits
+that keep a task's input bounded, UTC session time, and a shared checkpoint
+folder for lineage cuts and the warehouse tables. ``spark.sql.shuffle.partitions``
+should be set per cluster so that the largest shuffle (a load's snapshot)
+gives partitions near the adaptive target; adaptive execution then merges
+the small ones.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
