@@ -27,11 +27,16 @@ def powers(n: int, base: np.uint64 = _ODD) -> np.ndarray:
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every run of bytes other than ASCII white space."""
+def hash_words(data: bytes, longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of every run of bytes other than ASCII white space.
+
+    With ``longest`` only so many bytes at a word's beginning count.
+    """
     raw = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], _SPACES[raw], [True]]).astype(np.int8)))
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    if longest:
+        lengths = np.minimum(lengths, longest)
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     first = np.cumsum(lengths) - lengths
@@ -54,11 +59,11 @@ def word_hashes(texts: list[str]) -> Iterator[np.ndarray]:
             while a < len(text):
                 space = _SPACE.search(text, a + SLICE)
                 b = space.end() if space else len(text)
-                parts.append(_hash_words(text[a:b])[1])
+                parts.append(hash_words(text[a:b])[1])
                 a = b
             yield np.concatenate(parts)
         else:
-            starts, hashes = _hash_words(b"\n".join(data[at:end]))
+            starts, hashes = hash_words(b"\n".join(data[at:end]))
             limits = np.cumsum([0, *(len(d) + 1 for d in data[at:end])])
             yield from np.split(hashes, np.searchsorted(starts, limits[1:-1]))
         at = end

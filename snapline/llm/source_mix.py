@@ -106,6 +106,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], max_repeats: int = 3,
     )
 
 
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...], max_repeats: int = 3, seed: int = 17) -> DataFrame:
+    """``docs``, all columns, with every document as often as the mix takes it.
+
+    Documents stay whole, so each is repeated by its nearest number of copies,
+    which may be 0. Rows that share a ``doc_id`` are repeated alike.
+    """
+    copies = mix_sources(docs, weights, max_repeats, seed).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    return repeated.select(docs.columns)
+
+
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A mix of all documents whose sources weigh 5, 2 and 1 in turn."""
     return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"), (5, 2, 1))
