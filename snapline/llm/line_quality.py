@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from snapline.llm.learning import adam, calibrated, fold, labelled_sample, sigmoid, text_scores
 from snapline.llm.shingles import hash_words
+from snapline.llm.text_units import text_groups
 
 SAMPLE_ROWS, SAMPLE_CHARS = 5_000, 20_000
 
@@ -143,9 +144,10 @@ class QualityModel:
             share = (labels.sum() + 1) / (len(labels) + 2)
             self.offset = float(np.log(share / (1 - share)))
         if len(set(labels.tolist())) == 2:
-            features, _, per_text = line_features(texts)
+            parts = [line_features(group) for group in text_groups(texts)]
+            features, per_text = (np.concatenate([p[i] for p in parts]) for i in (0, 2))
             self.chain = fit_chain(features, per_text, labels)
-            self.slope, self.offset = calibrated(self.line_average(texts), labels)
+            self.slope, self.offset = calibrated(np.concatenate([self.line_average(g) for g in text_groups(texts)]), labels)
 
     def line_average(self, texts: list[str]) -> np.ndarray:
         features, lengths, per_text = line_features(texts)

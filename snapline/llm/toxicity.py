@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from snapline.llm.learning import adam, calibrated, fold, labelled_sample, sigmoid, text_scores
 from snapline.llm.shingles import hash_words, mix
+from snapline.llm.text_units import text_groups
 
-SAMPLE_ROWS, SAMPLE_CHARS = 10_000, 20_000
+SAMPLE_ROWS, SAMPLE_CHARS = 6_000, 20_000
 BUCKETS = 1 << 20
 BEGINNINGS = (4, 5, 6, 8)  # bytes
 VOTERS, FEATURES = 200, 5_000
@@ -96,7 +97,16 @@ class ToxicityModel:
         self.slope, self.offset = 1.0, float(np.log(share / (1 - share)))
         if len(set(labels.tolist())) < 2:
             return
-        text, feature = features(texts)
+        parts, before = [], 0
+        for group in text_groups(texts):
+            text, feature = features(group)
+            parts.append((text.astype(np.int32) + before, feature.astype(np.int32)))
+            before += len(group)
+        text, feature = (np.concatenate(p) for p in zip(*parts, strict=True))
+        del parts
+        # Features of one or two texts prove nothing and are most of all.
+        common = np.bincount(feature, minlength=BUCKETS)[feature] >= 3
+        text, feature = text[common], feature[common]
         lexicon = mined_lexicon(text, feature, labels)
         voter = np.full(BUCKETS, -1)
         voter[lexicon] = np.arange(len(lexicon))
@@ -126,7 +136,7 @@ class ToxicityModel:
 
         found = adam(gradient, np.append(np.zeros(len(chosen)), self.offset), 120, 0.05)
         self.weights[chosen] = found[:-1]
-        self.slope, self.offset = calibrated(self.raw(texts), labels)
+        self.slope, self.offset = calibrated(np.concatenate([self.raw(g) for g in text_groups(texts)]), labels)
 
     def raw(self, texts: list[str]) -> np.ndarray:
         text, feature = features(texts, self.weights != 0)
