@@ -53,7 +53,9 @@ def sync_facilities(state: DataFrame, staging: DataFrame, status_ids: DataFrame,
         staging.join(status_ids.select("status_id"), "status_id", "left_semi")
         .join(region_ids.select("region_id"), "region_id", "left_semi")
         .select(*[F.col(f.name).cast(f.dataType) for f in FACILITY_STORE.fields if f.name in FACILITY_KEY])
-        .dropDuplicates(FACILITY_KEY)
+        # Missing and empty details are the same facility; one that was delivered with empty ones keeps them.
+        .groupBy(*[F.coalesce("details", F.lit("")).alias("_details") if c == "details" else c for c in FACILITY_KEY])
+        .agg(F.min("details").alias("details"))
     )
     hist = state.where(~F.col("is_current")).select(*cols)
     cur = state.where(F.col("is_current")).select(*cols, *_match_cols(state, "_m_"))

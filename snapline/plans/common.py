@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from snapline.plans.schedule import ScheduleWarehouse, Staging
 from snapline.sources.schemas import SESSION_KEY
 from snapline.sources.tables import read_table
+from snapline.sources.warehouse import default_root
 
 _GUARD = threading.Lock()
 _STAGING: dict[tuple, Staging] = {}
@@ -23,7 +24,8 @@ _MODELS: dict[tuple, ScheduleWarehouse] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    return (id(spark), data_dir.rstrip("/"))
+    # The warehouse folder changes with the delivered files, and with it what is kept here.
+    return (id(spark), default_root(spark, data_dir, "staging"))
 
 
 def staging(spark: SparkSession, data_dir: str) -> Staging:

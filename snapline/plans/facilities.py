@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapline.operators.facilities import FACILITY_STORE, empty_facilities, sync_facilities
-from snapline.sources.tables import path_exists, write_parquet
+from pyspark.sql import functions as F
+
+from snapline.operators.facilities import FACILITY_KEY, FACILITY_STORE, empty_facilities, sync_facilities
+from snapline.sources.tables import path_exists, read_table, write_parquet
+from snapline.sources.warehouse import default_root, publish_once
 
 
 def load_facilities(
@@ -24,3 +27,27 @@ def load_facilities(
     path = f"{target}/load={loads + 1:05d}"
     write_parquet(out, path)
     return spark.read.schema(FACILITY_STORE).parquet(path)
+
+
+def dim_facilities_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facility dimension after loading every delivered facility snapshot.
+
+    Snapshots load in the order their versions were submitted, each at that
+    moment. Statuses found on legacy venues and legacy regions count as known.
+    """
+    staging = spark.read.parquet(f"{data_dir}/facility_staging.parquet")
+    catalog = read_table(spark, data_dir, "version_catalog").select("version_code", "submitted_at")
+    # One row per version: a handful.
+    order = catalog.join(staging.select("version_code").distinct(), "version_code").orderBy("submitted_at", "version_code").collect()
+    statuses = read_table(spark, data_dir, "legacy_venues").select("status_id").distinct()
+    regions = read_table(spark, data_dir, "legacy_regions").select("region_id")
+
+    def build(path: str) -> None:
+        for version in order:
+            snapshot = staging.where(F.col("version_code") == version["version_code"]).select(*FACILITY_KEY)
+            load_facilities(spark, snapshot, statuses, regions, version["submitted_at"], f"{path}/dim")
+
+    path = publish_once(spark, default_root(spark, data_dir, "facilities"), build)
+    if not order:
+        return empty_facilities(spark)
+    return spark.read.schema(FACILITY_STORE).parquet(f"{path}/dim/load={len(order):05d}")

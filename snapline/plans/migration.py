@@ -231,7 +231,7 @@ def sport_venue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         ev.join(sports, "sport_id")
         .groupBy("sport_discipline", "venue_id")
-        .agg(F.count_distinct("session", "comp_id", "event_type_id").alias("sessions"))
+        .agg(F.count_distinct(F.struct("session", "comp_id", "event_type_id")).alias("sessions"))
     )
 
 
@@ -264,58 +264,64 @@ def unticketed_members(spark: SparkSession, data_dir: str, load_ts: str = MIGRAT
     )
 
 
-def run_migration(spark: SparkSession, data_dir: str, target: str | None = None, load_ts: str = MIGRATION_TIME) -> str:
-    """Write the migrated dimensions and the staging table, once per source folder.
+def _geography(dimension: str):
+    return lambda spark, data_dir, load_ts: geography_members(spark, data_dir, load_ts).where(F.col("dimension") == dimension)
+
+
+# What the migration writes, each table by a function of (spark, data_dir, load_ts).
+MIGRATED_TABLES = {
+    "dim_regions": _geography("region"),
+    "dim_zones": _geography("zone"),
+    "dim_clusters": _geography("cluster"),
+    "dim_venues": venue_members,
+    "dim_subvenues": migrated_subvenues,
+    "dim_sports": sport_members,
+    "dim_calendar": migrated_calendar,
+    "dim_unticketed": unticketed_members,
+    "staging_event_session": lambda spark, data_dir, load_ts: event_staging_rows(spark, data_dir),
+}
 
-    Dimensions are appended; the staging table is replaced. Returns the
-    folder the tables were written to.
-    """
 
-    def build(path: str) -> None:
-        geo = geography_members(spark, data_dir, load_ts)
-        for dim in ("region", "zone", "cluster"):
-            geo.where(F.col("dimension") == dim).write.mode("append").parquet(f"{path}/dim_{dim}s")
-        venue_members(spark, data_dir, load_ts).write.mode("append").parquet(f"{path}/dim_venues")
-        migrated_subvenues(spark, data_dir, load_ts).write.mode("append").parquet(f"{path}/dim_subvenues")
-        sport_members(spark, data_dir, load_ts).write.mode("append").parquet(f"{path}/dim_sports")
-        write_parquet(migrated_calendar(spark, data_dir, load_ts), f"{path}/dim_calendar", mode="overwrite")
-        unticketed_members(spark, data_dir, load_ts).write.mode("append").parquet(f"{path}/dim_unticketed")
-        write_parquet(event_staging_rows(spark, data_dir), f"{path}/staging_event_session", mode="overwrite")
+def migrated(spark: SparkSession, data_dir: str, name: str, load_ts: str = MIGRATION_TIME, target: str | None = None) -> DataFrame:
+    """One table of the migration, written once per delivery and load time.
 
-    return publish_once(spark, target or default_root(spark, data_dir, "migration"), build)
+    Only the legacy tables that it is made from have to exist.
+    """
+    root = target or default_root(spark, data_dir, "migration")
+    moment = "".join(c for c in load_ts if c.isdigit())
+    path = publish_once(spark, f"{root}/{moment}/{name}", lambda p: write_parquet(MIGRATED_TABLES[name](spark, data_dir, load_ts), f"{p}/rows"))
+    return spark.read.parquet(f"{path}/rows")
 
 
-# -- the migration jobs: run the migration once, read back what it wrote ------
+def run_migration(spark: SparkSession, data_dir: str, target: str | None = None, load_ts: str = MIGRATION_TIME) -> dict[str, DataFrame]:
+    """Write all migrated dimensions and the staging table; return them by name."""
+    return {name: migrated(spark, data_dir, name, load_ts, target) for name in MIGRATED_TABLES}
 
 
-def _migrated(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{run_migration(spark, data_dir)}/{name}")
+# -- the migration jobs ------------------------------------------------------
 
 
 def migrate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replaced staging table of name-keyed sessions migrated from legacy events."""
-    return _migrated(spark, data_dir, "staging_event_session")
+    """The staging table of name-keyed sessions migrated from legacy events."""
+    return migrated(spark, data_dir, "staging_event_session")
 
 
-def migrate_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Region, zone and cluster members appended by the migration."""
-    return (
-        _migrated(spark, data_dir, "dim_regions")
-        .unionByName(_migrated(spark, data_dir, "dim_zones"))
-        .unionByName(_migrated(spark, data_dir, "dim_clusters"))
-    )
+def migrate_geography(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """Region, zone and cluster members, valid from ``load_ts``."""
+    regions, zones, clusters = (migrated(spark, data_dir, f"dim_{d}s", load_ts) for d in ("region", "zone", "cluster"))
+    return regions.unionByName(zones).unionByName(clusters)
 
 
-def migrate_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Venue members appended by the migration."""
-    return _migrated(spark, data_dir, "dim_venues")
+def migrate_venues(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """Venue members, valid from ``load_ts``."""
+    return migrated(spark, data_dir, "dim_venues", load_ts)
 
 
-def migrate_calendar_sports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sport-at-venue members appended by the migration."""
-    return _migrated(spark, data_dir, "dim_sports")
+def migrate_calendar_sports(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """Sport-at-venue members, valid from ``load_ts``."""
+    return migrated(spark, data_dir, "dim_sports", load_ts)
 
 
-def migrate_facilities_unticketed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unticketed attendance members appended by the migration."""
-    return _migrated(spark, data_dir, "dim_unticketed")
+def migrate_facilities_unticketed(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """Unticketed attendance members, valid from ``load_ts``."""
+    return migrated(spark, data_dir, "dim_unticketed", load_ts)

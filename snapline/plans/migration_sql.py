@@ -24,15 +24,11 @@ GROUP BY v.venue_id
 """
 
 SPORT_VENUE_PAIRS_SQL = """
-SELECT s.sport_discipline, e.venue_id, count(DISTINCT (e.session, e.comp_id, e.event_type_id)) AS sessions
-FROM legacy_events e JOIN legacy_sports s ON s.sport_id = e.sport_id
-WHERE e.session IS NOT NULL AND e.comp_id IS NOT NULL AND e.event_type_id IS NOT NULL
-GROUP BY ALL
-UNION ALL
-SELECT s.sport_discipline, e.venue_id, 0
-FROM legacy_events e JOIN legacy_sports s ON s.sport_id = e.sport_id
-GROUP BY ALL
-HAVING count(*) FILTER (WHERE e.session IS NOT NULL AND e.comp_id IS NOT NULL AND e.event_type_id IS NOT NULL) = 0
+WITH held AS (
+    SELECT DISTINCT s.sport_discipline, e.venue_id, e.session, e.comp_id, e.event_type_id
+    FROM legacy_events e JOIN legacy_sports s ON s.sport_id = e.sport_id
+)
+SELECT sport_discipline, venue_id, count(*) AS sessions FROM held GROUP BY ALL
 """
 
 _REFERENCES = [

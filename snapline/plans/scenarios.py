@@ -89,7 +89,7 @@ def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
         F.col("submitted_at").alias("added_at"),
         F.col("submitted_by").alias("added_by"),
     )
-    write_parquet(bridge, f"{path}/bridge", partition_by=["version_code"])
+    write_parquet(bridge.hint("rebalance", "version_code"), f"{path}/bridge", partition_by=["version_code"])
 
 
 def bridge_store(spark: SparkSession, data_dir: str) -> str:

@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -219,7 +220,8 @@ class Staging:
             write_parquet(delivered.select(*DELIVERED_COLUMNS), f"{path}/raw")
             raw = self.spark.read.schema(SCHEDULE_ROWS).parquet(f"{path}/raw")
             clean = dlv.distinct_deliveries(raw)
-            write_parquet(clean, f"{path}/clean", partition_by=["version_code"])
+            # One task per version, or several for a large one: files do not multiply with tasks.
+            write_parquet(clean.hint("rebalance", "version_code"), f"{path}/clean", partition_by=["version_code"])
 
         return publish_once(self.spark, self._p("ingest"), build)
 
@@ -461,8 +463,10 @@ class ScheduleWarehouse:
                     if entry.status != "accepted":
                         self.wh.append_load_report([(position, entry.version_code, "rejected", 0, 0, 0, 0)])
                     else:
+                        # Loads are told apart by their time, so a version submitted at
+                        # the moment of the one before is loaded just after it.
                         if last is not None and entry.submitted_at <= last["valid_from"]:
-                            raise ValueError(f"load time of {entry.version_code} does not follow the last load")
+                            entry = replace(entry, submitted_at=last["valid_from"] + timedelta(microseconds=1))
                         last = self._load(position, (last["seq"] + 1) if last else 1, entry, last)
                         done.add(entry.version_code)
                 if entry.version_code == until:
@@ -556,6 +560,9 @@ class ScheduleWarehouse:
         The table definition only serves the write and is dropped after it;
         the files stay where ``path`` says.
         """
+        if self.model == "scd2_natural_key":
+            # This model's merge shuffles by the key columns; without this every task would write every bucket.
+            rows = rows.repartition(self.state_buckets(), "hash_key")
         name = f"snapline_load_{uuid.uuid4().hex[:12]}"
         try:
             (

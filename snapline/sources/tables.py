@@ -6,6 +6,8 @@ writes go to paths chosen by the caller. Nothing here deletes data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,26 @@ def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict | None = N
     return df.select(*cols)
 
 
+def delivered_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the Parquet files under ``folder``: their names, sizes and modification times.
+
+    It changes whenever a file is added, replaced or removed. Works on every
+    file system that Spark can read.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            path = f.getPath().toUri().getPath()
+            if ".parquet" in path:
+                found.append(f"{path} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from snapline.sources.schemas import OPEN_END
-from snapline.sources.tables import append_parquet, path_exists
+from snapline.sources.tables import append_parquet, delivered_state, path_exists
 
 REGISTER = T.StructType(
     [
@@ -94,13 +94,19 @@ ROOT_CONF = "snapline.warehouse.root"
 
 
 def default_root(spark: SparkSession, source_dir: str, model: str) -> str:
-    """Warehouse folder for the tables under ``source_dir`` and one fact model.
+    """Warehouse folder for the tables under ``source_dir``, as delivered now, and one fact model.
+
+    A new or changed file gives a new folder: everything derived from the
+    tables is then built from all rows, late ones for versions loaded before
+    included, and equals a single run over the full delivery. While nothing is
+    delivered, all runs share one folder and load no version twice.
 
     The base is the session setting ``snapline.warehouse.root`` when present,
     else a folder inside the shared checkpoint folder.
     """
     base = spark.conf.get(ROOT_CONF, None) or f"{shared_dir(spark)}/snapline-{FORMAT}"
-    digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    state = f"{source_dir.rstrip('/')} {delivered_state(spark, source_dir)}"
+    digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
     return f"{base.rstrip('/')}/{digest}/{model}"
 
 
