@@ -11,6 +11,7 @@ number, ids in a full block, ids in this one, and id and start of the documents
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,17 +43,23 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(np.stack(raw, axis=1)).view("<u4").ravel()
 
 
+@lru_cache(maxsize=1)
+def unit_ids(tokenizer_path: str) -> UnitCache:
+    """The ids of text units as bytes; a Python worker keeps them from task to task."""
+    tokenizer = load_tokenizer(tokenizer_path)
+
+    def ids_of(texts: list[str]) -> Iterator[bytes]:
+        for a in range(0, len(texts), 20_000):
+            for e in tokenizer.encode_batch_fast(texts[a : a + 20_000], add_special_tokens=False):
+                yield np.array(e.ids, dtype="<u4").tobytes()
+
+    return UnitCache(ids_of)
+
+
 def _blocks(tokenizer_path: str, end_id: int, block_ids: int):
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
         shard = TaskContext.get().partitionId()
-
-        def ids_of(texts: list[str]) -> Iterator[bytes]:
-            for a in range(0, len(texts), 20_000):
-                for e in tokenizer.encode_batch_fast(texts[a : a + 20_000], add_special_tokens=False):
-                    yield np.array(e.ids, dtype="<u4").tobytes()
-
-        units, end = UnitCache(ids_of), np.array([end_id], dtype="<u4").tobytes()
+        units, end = unit_ids(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         waiting, held, written, block, docs = [], 0, 0, 0, []  # held and written count ids
 
         def rows(whole: bool) -> Iterator[pd.DataFrame]:
