@@ -11,6 +11,7 @@ the whole text at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -117,12 +118,18 @@ def _inside(seam: str) -> list[str]:
     return CUT.split(seam)[1:]
 
 
+@lru_cache(maxsize=1)
+def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
+    """The encoder of this Python worker, which keeps known chunks from task to task."""
+    return ChunkEncoder(tokenizer_path)
+
+
 def encoded_and_decoded(text: Column, tokenizer_path: str) -> Column:
     """A struct of ``token_ids`` (little-endian 32-bit ids) and the text ``decoded`` from them."""
 
     @F.pandas_udf("token_ids binary, decoded string")
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         for texts in batches:
             ids = [b for group in text_groups(texts) for b in encoder.encode(group)]
             decoded = [encoder.tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False) for b in ids]
@@ -140,7 +147,7 @@ def encoding_digests(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = chunk_encoder(tokenizer_path)
         decimal = [str(i) for i in range(encoder.tokenizer.get_vocab_size())]
         for texts in batches:
             rows = []
