@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -92,12 +93,18 @@ class TokenCounter:
         return list(map(sum, self._units.values([split_units(t) for t in texts])))
 
 
+@lru_cache(maxsize=1)
+def token_counter(tokenizer_path: str) -> TokenCounter:
+    """The counter of this Python worker, which keeps known counts from task to task."""
+    return TokenCounter(tokenizer_path)
+
+
 def token_count(text: Column, tokenizer_path: str) -> Column:
     """Tokens of each text (null: 0), as a column expression."""
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = TokenCounter(tokenizer_path)
+        counter = token_counter(tokenizer_path)
         for texts in batches:
             yield pd.Series([n for group in text_groups(texts) for n in counter.count(group)], dtype="int64")
 
