@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.functions.expressions import business_key_hash as bk_hash
-from snapline.functions.expressions import open_end, ts
+from snapline.functions.expressions import just_before, make_point, open_end, ts
+from snapline.operators.facilities import FACILITY_KEY, FACILITY_STORE
+from snapline.operators.keys import assign_surrogate_keys
 from snapline.plans.common import table
 from snapline.sources.schemas import NOT_APPLICABLE
 from snapline.sources.tables import write_parquet
@@ -264,6 +266,32 @@ def unticketed_members(spark: SparkSession, data_dir: str, load_ts: str = MIGRAT
     )
 
 
+def facility_members(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """Every delivered non-competition facility as a dimension row with a new id.
+
+    Facilities are told apart by all their attributes, where missing details
+    match empty ones. Each snapshot replaces the one submitted before it, so the
+    facilities of the newest are current from ``load_ts``. Those found only in
+    older snapshots stay as expired rows: they ended before ``load_ts``, and
+    their start is not known. Unknown statuses and regions are kept as delivered.
+    """
+    submitted = table(spark, data_dir, "version_catalog").select("version_code", "submitted_at")
+    staging = spark.read.parquet(f"{data_dir}/facility_staging.parquet").join(submitted, "version_code", "left")
+    delivery = F.struct("submitted_at", "version_code")
+    key = [F.coalesce("details", F.lit("")).alias("_details") if c == "details" else F.col(c) for c in FACILITY_KEY]
+    found = staging.groupBy(*key).agg(F.min("details").alias("details"), F.max(delivery).alias("_last"))
+    found = found.crossJoin(staging.agg(F.max(delivery).alias("_newest"))).withColumn("is_current", F.col("_last").eqNullSafe(F.col("_newest")))
+    numbered = assign_surrogate_keys(found, ["_details" if c == "details" else c for c in FACILITY_KEY], "nc_fac_id")
+    members = numbered.withColumns(
+        {
+            "geometry": make_point("longitude", "latitude"),
+            "valid_from": F.when(F.col("is_current"), ts(load_ts)),
+            "valid_to": F.when(F.col("is_current"), open_end()).otherwise(just_before(load_ts)),
+        }
+    )
+    return members.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACILITY_STORE.fields])
+
+
 def _geography(dimension: str):
     return lambda spark, data_dir, load_ts: geography_members(spark, data_dir, load_ts).where(F.col("dimension") == dimension)
 
@@ -278,6 +306,7 @@ MIGRATED_TABLES = {
     "dim_sports": sport_members,
     "dim_calendar": migrated_calendar,
     "dim_unticketed": unticketed_members,
+    "dim_non_comp_facs": facility_members,
     "staging_event_session": lambda spark, data_dir, load_ts: event_staging_rows(spark, data_dir),
 }
 
@@ -323,5 +352,11 @@ def migrate_calendar_sports(spark: SparkSession, data_dir: str, load_ts: str = M
 
 
 def migrate_facilities_unticketed(spark: SparkSession, data_dir: str, load_ts: str = MIGRATION_TIME) -> DataFrame:
-    """Unticketed attendance members, valid from ``load_ts``."""
-    return migrated(spark, data_dir, "dim_unticketed", load_ts)
+    """Facilities and unticketed attendance members as of ``load_ts``.
+
+    ``dimension`` is 'facility' or 'unticketed'; columns that only the other
+    dimension has are NULL.
+    """
+    facilities = migrated(spark, data_dir, "dim_non_comp_facs", load_ts).select(F.lit("facility").alias("dimension"), "*")
+    unticketed = migrated(spark, data_dir, "dim_unticketed", load_ts).select(F.lit("unticketed").alias("dimension"), "*")
+    return facilities.unionByName(unticketed, allowMissingColumns=True)

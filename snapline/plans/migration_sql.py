@@ -133,3 +133,30 @@ SELECT e.sport_id, s.sport_discipline, e.region_id, r.region AS region_name, e.d
        e.low_attendance, e.medium_attendance, e.high_attendance, e.sessions, {_VALIDITY}
 FROM est e LEFT JOIN legacy_sports s ON s.sport_id = e.sport_id LEFT JOIN legacy_regions r ON r.region_id = e.region_id
 """
+
+MIGRATED_FACILITIES_SQL = f"""
+WITH newest AS (
+  SELECT f.version_code FROM facility_staging f LEFT JOIN version_catalog c ON c.version_code = f.version_code
+  ORDER BY c.submitted_at DESC NULLS LAST, f.version_code DESC LIMIT 1
+), found AS (
+  SELECT nc_fac_name, nc_fac_code, coalesce(details, '') AS filled, min(details) AS details, status_id, region_id,
+         latitude, longitude, bool_or(version_code = (SELECT version_code FROM newest)) AS is_current
+  FROM facility_staging GROUP BY nc_fac_name, nc_fac_code, filled, status_id, region_id, latitude, longitude
+), numbered AS (
+  SELECT *, row_number() OVER (ORDER BY nc_fac_name NULLS FIRST, nc_fac_code NULLS FIRST, filled, status_id NULLS FIRST,
+                               region_id NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST) AS n
+  FROM found
+)
+SELECT n + CAST(n >= 99 AS INT) AS nc_fac_id, nc_fac_name, nc_fac_code, details, status_id, region_id, latitude, longitude,
+       'SRID=4326;POINT(' || longitude || ' ' || latitude || ')' AS geometry,
+       CASE WHEN is_current THEN TIMESTAMP '{MIGRATION_TIME}' END AS valid_from,
+       CASE WHEN is_current THEN TIMESTAMP '9999-12-31 23:59:59'
+            ELSE TIMESTAMP '{MIGRATION_TIME}' - INTERVAL 1 MICROSECOND END AS valid_to, is_current
+FROM numbered
+"""
+
+MIGRATED_FACILITIES_UNTICKETED_SQL = f"""
+SELECT 'facility' AS dimension, * FROM ({MIGRATED_FACILITIES_SQL})
+UNION ALL BY NAME
+SELECT 'unticketed' AS dimension, * FROM ({MIGRATED_UNTICKETED_SQL})
+"""

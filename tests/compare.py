@@ -20,6 +20,7 @@ VIEWS = [
     "legacy_sports",
     "legacy_event_types",
     "legacy_calendar",
+    "facility_staging",
 ]
 
 

@@ -56,7 +56,7 @@ CASES = [
     ("migrated_geography", migration.migrate_geography, mig.MIGRATED_GEOGRAPHY_SQL, ()),
     ("geometry", migration.combine_geometry, mig.COMBINED_GEOMETRY_SQL, ()),
     ("unticketed", migration.unticketed_estimates, mig.UNTICKETED_ESTIMATES_SQL, ()),
-    ("migrated_unticketed", migration.migrate_facilities_unticketed, mig.MIGRATED_UNTICKETED_SQL, ()),
+    ("migrated_unticketed", migration.migrate_facilities_unticketed, mig.MIGRATED_FACILITIES_UNTICKETED_SQL, ()),
     ("validity_ranges", checks.check_validity_range, mig.INVERTED_LEGACY_RANGES_SQL, ()),
     ("snapshot_copies", scenarios.snapshot_load, scn.SNAPSHOT_COPIES_SQL, ()),
     ("scenario_diff", scenarios.compare_versions, scn.SCENARIO_DIFF_SQL, ()),
