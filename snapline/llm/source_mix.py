@@ -10,11 +10,11 @@ from the front, starting over when the shard is used up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from snapline.llm.storage import stored
+from snapline.llm.storage import stored, stored_with_row_key
 
 BLOCK_WORDS = 128
 SHARD_WORDS = 500_000
@@ -78,18 +78,30 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], max_repeats: int = 3,
     The result depends only on the rows and the seed. Repeated rows are taken
     one by one; other columns are not read; an empty table gives an empty result.
     """
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    return _mixed_rows(docs, ["doc_id"], weights, max_repeats, seed)
+
+
+def _mixed_rows(docs: DataFrame, names: list[str], weights: tuple[int, ...], max_repeats: int, seed: int) -> DataFrame:
+    """``mix_sources`` with the columns ``names`` of ``docs`` in place of ``doc_id``."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    columns = dict.fromkeys(["doc_id", *names])
+    sizes = stored(docs.select(*columns, "source", size.alias("size"), F.xxhash64("text").alias("content")), "sizes")
+
+    def drawn(number: int) -> Column:
+        """A seeded hash of the document; those without an id are drawn by their text."""
+        return F.when(F.col("doc_id").isNull(), F.xxhash64("content", F.lit(number))).otherwise(F.xxhash64("doc_id", F.lit(number)))
+
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     sources = sources.withColumn("blocks", F.round(F.sum("source_size").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long"))
     sources = stored(apportion(sources.withColumn("all", F.lit(0)), "all", "source_no", "target", "blocks"), "sources")
 
     known = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target", F.col("quota").alias("source_quota"))
     n_shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
-    placed = sizes.join(known, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), n_shards))
+    placed = sizes.join(known, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", F.pmod(drawn(seed), n_shards))
     shards = placed.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_quota").alias("source_quota"))
     quotas = apportion(shards, "source_no", "shard", "shard_size", "source_quota").select("source_no", "shard", "shard_size", "quota")
 
-    order = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
+    order = Window.partitionBy("source_no", "shard").orderBy(drawn(seed + 1), "doc_id", "size", "content")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     words = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * max_repeats)
     rest = F.when(F.col("shard_size") > 0, F.col("words") % F.greatest("shard_size", F.lit(1))).otherwise(F.lit(0))
@@ -97,7 +109,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...], max_repeats: int = 3,
     mixed = placed.join(quotas, ["source_no", "shard"]).withColumn("start", start).withColumn("words", words).withColumn("rest", rest).withColumn("passes", passes)
     partly = F.greatest(F.least("size", F.col("rest") - F.col("start")), F.lit(0))
     return mixed.select(
-        "doc_id",
+        *names,
         "size",
         "source_size",
         "target",
@@ -110,10 +122,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...], max_repeats: int
     """``docs``, all columns, with every document as often as the mix takes it.
 
     Documents stay whole, so each is repeated by its nearest number of copies,
-    which may be 0. Rows that share a ``doc_id`` are repeated alike.
+    which may be 0. Every row is repeated on its own, also when its ``doc_id`` is
+    null or shared with others.
     """
-    copies = mix_sources(docs, weights, max_repeats, seed).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    rows = stored_with_row_key(docs, "__row", "rows-to-mix")
+    copies = _mixed_rows(rows, ["__row"], weights, max_repeats, seed).select("__row", F.col("copies").alias("__copies")).where("__copies > 0")
+    repeated = rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapline.sources.warehouse import shared_dir
 
@@ -24,3 +25,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_with_row_key(docs: DataFrame, key: str, name: str) -> DataFrame:
+    """``docs`` with a number in column ``key`` that no two rows share.
+
+    It is the ``doc_id`` if that is an integer, never null and never repeated.
+    Otherwise the rows are numbered and stored with their numbers, which so stay
+    the same however often the result is read.
+    """
+    if docs.schema["doc_id"].dataType.typeName() in ("long", "integer"):
+        n = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+        if n.rows == n.ids:
+            return docs.withColumn(key, F.col("doc_id").cast("long"))
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), name)

@@ -34,3 +34,15 @@ def test_empty_documents_pass_through(spark, small_dir):
 
 def test_run_returns_encoded_documents(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).columns == ["doc_id", "source", "n_tokens", "token_ids", "decodes_back"]
+
+
+def test_documents_without_an_id_of_their_own_stay(spark, small_dir):
+    # Made-up texts; two pairs share an id, and the second text with id 5 is a near copy of the one with id 1.
+    text = {name: " ".join(f"{name}{i}" for i in range(640)) for name in "abcde"}
+    rows = [(1, text["a"]), (5, text["b"]), (5, text["a"] + " more"), (None, text["c"]), (None, text["d"]), (None, text["c"] + " more"), (7, text["e"]), (7, text["e"] + " more")]
+    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string").repartition(3)
+    left = corpus_pipeline.drop_near_copies(spark, docs, small_dir)
+    kept = sorted((r.doc_id or 0, r.text[0]) for r in left.collect())
+    assert kept == [(0, "c"), (0, "d"), (1, "a"), (5, "b"), (7, "e")]
+    mixed = corpus_pipeline.mix(spark, left, small_dir)
+    assert sorted((r.doc_id or 0, r.text[0]) for r in mixed.collect()) == kept
