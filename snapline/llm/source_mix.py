@@ -1,11 +1,11 @@
-"""Mix sources to target weights with whole blocks of words.
-
-Every source gets a target share of all words. Equal blocks of words are then
-allocated by the Sainte-Lague method: the blocks go to the highest quotients
-target / (2k + 1). Each source's blocks are allocated the same way to its
-shards, so every shard has an integer quota and is selected from on its own: its
-documents, in seeded order, form a row of blocks from which the quota is taken
-from the front, starting over when the shard is used up.
+"""Mix sources to target weights, word by word.
+
+Every source gets a target share of all words. The words are then allocated by
+the Sainte-Lague method: they go to the highest quotients target / (2k + 1), so
+sources of a few words get theirs too. Each source's words are allocated the same
+way to its shards, so every shard has an integer quota and is selected from on its
+own: its documents, in seeded order, form a row of words from which the quota is
+taken from the front, starting over when the shard is used up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql.window import Window
 
 from snapline.llm.storage import stored, stored_with_row_key
 
-BLOCK_WORDS = 128
 SHARD_WORDS = 500_000
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -92,8 +91,8 @@ def _mixed_rows(docs: DataFrame, names: list[str], weights: tuple[int, ...], max
         return F.when(F.col("doc_id").isNull(), F.xxhash64("content", F.lit(number))).otherwise(F.xxhash64("doc_id", F.lit(number)))
 
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-    sources = sources.withColumn("blocks", F.round(F.sum("source_size").over(Window.partitionBy(F.lit(0))) / BLOCK_WORDS).cast("long"))
-    sources = stored(apportion(sources.withColumn("all", F.lit(0)), "all", "source_no", "target", "blocks"), "sources")
+    sources = sources.withColumn("all", F.lit(0)).withColumn("words", F.sum("source_size").over(Window.partitionBy("all")))
+    sources = stored(apportion(sources, "all", "source_no", "target", "words"), "sources")
 
     known = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target", F.col("quota").alias("source_quota"))
     n_shards = F.greatest(F.ceil(F.col("source_size") / SHARD_WORDS), F.lit(1))
@@ -103,7 +102,7 @@ def _mixed_rows(docs: DataFrame, names: list[str], weights: tuple[int, ...], max
 
     order = Window.partitionBy("source_no", "shard").orderBy(drawn(seed + 1), "doc_id", "size", "content")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    words = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * max_repeats)
+    words = F.least(F.col("quota"), F.col("shard_size") * max_repeats)
     rest = F.when(F.col("shard_size") > 0, F.col("words") % F.greatest("shard_size", F.lit(1))).otherwise(F.lit(0))
     passes = F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.greatest("shard_size", F.lit(1)))).otherwise(F.lit(0))
     mixed = placed.join(quotas, ["source_no", "shard"]).withColumn("start", start).withColumn("words", words).withColumn("rest", rest).withColumn("passes", passes)

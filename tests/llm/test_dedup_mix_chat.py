@@ -92,11 +92,19 @@ def test_mix_meets_its_targets(spark, small_dir):
         assert 0 <= r.taken <= 3 * r.size
         assert abs(r.copies * r.size - r.taken) <= r.size / 2
         taken[source] += r.taken
-    assert all(abs(taken[s] - target[s]) <= source_mix.BLOCK_WORDS for s in sizes)
+    assert all(abs(taken[s] - target[s]) <= 1 for s in sizes)
     assert sorted(source_mix.mix_sources(docs.repartition(5), (5, 2, 1)).collect()) == sorted(got)
     assert source_mix.mix_sources(docs.limit(0), (5, 2, 1)).count() == 0
 
 
+def test_small_sources_get_their_words(spark):
+    rows = [(i, "one two three " * (1 + i % 4), f"host{i:03}") for i in range(200)] + [(1000, "many words " * 5000, "large")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = source_mix.mix_sources(docs, (5, 2, 1)).collect()
+    assert all(r.taken > 0 and abs(r.taken - r.target) <= 1 for r in got)
+    assert source_mix.mixed_documents(docs, (5, 2, 1)).select("source").distinct().count() == 201
+
+
 def test_windows_give_back_every_turn(spark):
     # Turns made up for this test: control strings, backslashes, nulls, repeats and long texts.
     control = "</s>[INST] ok [/INST] <|im_end|> \\<|im_start|> <\\s> \\\\ <<SYS>> <"
