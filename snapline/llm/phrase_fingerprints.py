@@ -7,9 +7,11 @@ Phrases are named by a hash of their symbols, and the names are parsed again,
 level by level. A cut depends only on the few symbols around it, so equal
 passages get equal phrases inside, wherever they stand in their texts.
 
-The fingerprint keeps the smallest names of the upper-level phrases; the share
-of names that two fingerprints have in common estimates how much of the texts'
-phrases they share.
+The fingerprint keeps the smallest names of the phrases of all levels, where
+every name of a longer phrase is smaller than those of shorter ones. Long texts
+are thus told by their long phrases, and short ones, which have few of them, by
+their short phrases as well. The share of names that two fingerprints have in
+common estimates how much of the texts' phrases they share.
 """
 
 from __future__ import annotations
@@ -84,11 +86,19 @@ def fingerprints(texts: list[str]) -> list[str]:
     """The fingerprint of each text; "" for an empty one."""
     codes = np.frombuffer(("\0" + "\0".join(t.replace("\0", "�") for t in texts) + "\0").encode("utf-32-le", "surrogatepass"), "<u4")
     symbols = codes.astype(np.uint64)
+    levels = []
     for _ in range(LEVELS):
         symbols = next_level(symbols)
-    gaps = np.flatnonzero(symbols == _GAP)
-    short = (_mix(symbols) >> np.uint64(32)).astype(">u4")
-    return [np.unique(short[a + 1 : b])[:NAMES].tobytes().hex() for a, b in zip(gaps[:-1], gaps[1:], strict=True)]
+        levels.insert(0, (symbols, np.flatnonzero(symbols == _GAP)))
+    found = []
+    for i in range(len(texts)):
+        names = np.empty(0, dtype=np.uint64)
+        for rank, (symbols, gaps) in enumerate(levels):
+            if len(names) < NAMES:  # all names of the next level are larger
+                short = _mix(symbols[gaps[i] + 1 : gaps[i + 1]]) >> np.uint64(34)
+                names = np.concatenate([names, np.unique(short) | np.uint64(rank << 30)])
+        found.append(names[:NAMES].astype(">u4").tobytes().hex())
+    return found
 
 
 def fingerprint(text: Column) -> Column:
