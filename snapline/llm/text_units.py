@@ -15,8 +15,9 @@ from collections.abc import Callable, Iterable, Iterator
 
 # A space is a cut when the next character is surely not white space: visible
 # ASCII, or a letter or mark between U+00A1 and U+167F. Other spaces are left
-# inside a unit, which is always correct.
-CUT = re.compile(r" (?=[!-~¡-ᙿ])")
+# inside a unit, which is always correct. So are those before "<", with which
+# special strings begin: white space before a special string stays together.
+CUT = re.compile(r" (?=[!-;=-~¡-ᙿ])")
 
 # Marks the unit at the start of a text, which has no space before it. No other
 # unit can start with a line feed.
@@ -81,6 +82,10 @@ def read_tokenizer(path: str) -> dict:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     if any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"]):
         raise ValueError(f"{path} has added tokens that take in white space")
+    # A space (in the vocabulary: U+0120) ends a longer token only where white space merges.
+    merged_spaces = any((m if isinstance(m, list) else m.split(" "))[1].endswith("\u0120") for m in spec["model"]["merges"])
+    if merged_spaces and any(t["content"][:1] != "<" for t in spec["added_tokens"]):
+        raise ValueError(f"{path} merges spaces and has added tokens that do not begin with '<'")
     return spec
 
 

@@ -1,6 +1,7 @@
 """Token counts, chunk-wise encoding and token files against the tokenizers library."""
 
 import hashlib
+import json
 import os
 import zlib
 
@@ -50,6 +51,29 @@ def test_counts_equal_the_library(docs, expected):
     assert {k: r.n_bytes for k, r in got.items()} == {i * 7: len((t or "").encode()) for i, t in enumerate(TEXTS)}
 
 
+@pytest.mark.parametrize("special", ["<|endoftext|>", "[END]"])
+def test_white_space_before_special_strings_stays_together(tmp_path, special):
+    """A made-up tokenizer file that merges two spaces."""
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        spec = json.load(f)
+    merges, vocab = spec["model"]["merges"], spec["model"]["vocab"]
+    merges.insert(0, ["\u0120", "\u0120"] if isinstance(merges[0], list) else "\u0120 \u0120")
+    vocab.setdefault("\u0120\u0120", max(vocab.values()) + 1)
+    spec["added_tokens"][0]["content"] = special
+    vocab.setdefault(special, spec["added_tokens"][0]["id"])
+    path = str(tmp_path / "merging.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(spec, f)
+    if special[0] != "<":
+        with pytest.raises(ValueError, match="merges spaces"):
+            load_tokenizer(path)
+        return
+    texts = [f"a{' ' * n}{special}{' ' * n}b <i> c" for n in range(5)]
+    want = [load_tokenizer(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(b, "<u4").tolist() for b in chunk_encoding.ChunkEncoder(path).encode(texts)] == want
+    assert token_counts.TokenCounter(path).count(texts) == [len(ids) for ids in want]
+
+
 def test_merging_prefers_rank_then_position():
     ranks = {("a", "a"): 1, ("aa", "a"): 2, ("b", "a"): 0}
     assert token_counts.merged_length(list("aaaa"), ranks) == 2
