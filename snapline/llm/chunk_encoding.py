@@ -11,7 +11,6 @@ the whole text at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.text_units import CUT, UnitCache, default_tokenizer, load_tokenizer, split_units, text_groups
+from snapline.llm.text_units import CUT, UnitCache, default_tokenizer, encoder, kept, load_tokenizer, split_units, text_groups
 
 WINDOW = 8  # characters that decide about a cut
 MEAN_CHUNK = 256  # characters between two cuts on average; a power of two
@@ -61,14 +60,9 @@ class ChunkEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        self._units = UnitCache(self._encode)
+        self._units = UnitCache(encoder(self.tokenizer))
         self._chunks: dict[str, Chunk] = {}
 
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 20_000):
-            for e in self.tokenizer.encode_batch_fast(texts[start : start + 20_000], add_special_tokens=False):
-                yield np.array(e.ids, dtype="<u4").tobytes()
-
     def _new_chunks(self, texts: list[str]) -> dict[str, Chunk]:
         parts = [CUT.split(t) for t in texts]
         inner = self._units.values([p[1:-1] for p in parts])
@@ -118,10 +112,9 @@ def _inside(seam: str) -> list[str]:
     return CUT.split(seam)[1:]
 
 
-@lru_cache(maxsize=1)
 def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
     """The encoder of this Python worker, which keeps known chunks from task to task."""
-    return ChunkEncoder(tokenizer_path)
+    return kept(("chunks", tokenizer_path), lambda: ChunkEncoder(tokenizer_path))
 
 
 def encoded_and_decoded(text: Column, tokenizer_path: str) -> Column:

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.text_units import UnitCache, default_tokenizer, read_tokenizer, split_units, text_groups
+from snapline.llm.text_units import UnitCache, default_tokenizer, kept, read_tokenizer, split_units, text_groups
 
 # The split pattern of byte-level BPE: contractions, letters, digits, other
 # visible characters, white space.
@@ -93,10 +92,9 @@ class TokenCounter:
         return list(map(sum, self._units.values([split_units(t) for t in texts])))
 
 
-@lru_cache(maxsize=1)
 def token_counter(tokenizer_path: str) -> TokenCounter:
     """The counter of this Python worker, which keeps known counts from task to task."""
-    return TokenCounter(tokenizer_path)
+    return kept(("token counts", tokenizer_path), lambda: TokenCounter(tokenizer_path))
 
 
 def token_count(text: Column, tokenizer_path: str) -> Column:

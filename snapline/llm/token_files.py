@@ -11,7 +11,6 @@ number, ids in a full block, ids in this one, and id and start of the documents
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapline.llm.storage import new_folder
-from snapline.llm.text_units import UnitCache, default_tokenizer, load_tokenizer, split_units, text_groups
+from snapline.llm.text_units import UnitCache, default_tokenizer, encoder, kept, load_tokenizer, split_units, text_groups
 
 BLOCK_IDS = 1 << 16
 BLOCK = "shard int, block int, block_ids int, n_ids int, doc_ids array<long>, doc_starts array<long>, doc_lengths array<long>, planes array<binary>"
@@ -43,17 +42,9 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
     return np.ascontiguousarray(np.stack(raw, axis=1)).view("<u4").ravel()
 
 
-@lru_cache(maxsize=1)
 def unit_ids(tokenizer_path: str) -> UnitCache:
     """The ids of text units as bytes; a Python worker keeps them from task to task."""
-    tokenizer = load_tokenizer(tokenizer_path)
-
-    def ids_of(texts: list[str]) -> Iterator[bytes]:
-        for a in range(0, len(texts), 20_000):
-            for e in tokenizer.encode_batch_fast(texts[a : a + 20_000], add_special_tokens=False):
-                yield np.array(e.ids, dtype="<u4").tobytes()
-
-    return UnitCache(ids_of)
+    return kept(("unit ids", tokenizer_path), lambda: UnitCache(encoder(load_tokenizer(tokenizer_path))))
 
 
 def _blocks(tokenizer_path: str, end_id: int, block_ids: int):
