@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapline.llm.text_units import text_groups
+from snapline.llm.text_units import release_kept, text_groups
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -64,6 +64,7 @@ def text_scores(text: Column, score, chars: int = 1_000_000) -> Column:
     """Apply ``score``, from a list of texts to an array of numbers, as a column expression (null: empty)."""
     @F.pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        release_kept()
         for texts in batches:
             yield pd.Series([float(s) for group in text_groups(texts, chars) for s in score(group)], dtype="float64")
 

@@ -8,6 +8,7 @@ Natural text repeats its units, so each worker encodes a unit once.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -47,7 +48,7 @@ class UnitCache:
     a unit's key into its text.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable], limit_mb: int = 120, text_of: Callable[[str], str] = unit_text):
+    def __init__(self, make: Callable[[list[str]], Iterable], limit_mb: int = 80, text_of: Callable[[str], str] = unit_text):
         self._make, self._text_of = make, text_of
         self._limit, self._size, self._values = limit_mb * 1_000_000, 0, {}
 
@@ -79,11 +80,20 @@ def kept(key: tuple, make: Callable[[], object]):
     memory that its caches took.
     """
     if key not in _KEPT:
-        _KEPT.clear()
+        release_kept()
+        # Caches hold no cycles, and collections would scan them again and again.
+        gc.set_threshold(200_000)
         _KEPT[key] = make()
     return _KEPT[key]
 
 
+def release_kept() -> None:
+    """Free what this Python worker keeps; work that keeps nothing itself calls this first."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+
+
 def text_groups(texts: Iterable[str | None], chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive texts (null: empty) in groups of about ``chars`` characters."""
     group, size = [], 0

@@ -44,7 +44,7 @@ def from_planes(planes: list[bytes], n_ids: int) -> np.ndarray:
 
 def unit_ids(tokenizer_path: str) -> UnitCache:
     """The ids of text units as bytes; a Python worker keeps them from task to task."""
-    return kept(("unit ids", tokenizer_path), lambda: UnitCache(encoder(load_tokenizer(tokenizer_path))))
+    return kept(("unit ids", tokenizer_path), lambda: UnitCache(encoder(load_tokenizer(tokenizer_path)), limit_mb=160))
 
 
 def _blocks(tokenizer_path: str, end_id: int, block_ids: int):
