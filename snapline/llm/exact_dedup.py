@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.storage import stored
+from snapline.llm.storage import stored, stored_with_row_key
+from snapline.operators.joins import bounded_broadcast
 
 # Digests that can be broadcast, and counters the sketch may hold: with n rows,
 # every digest of more than about n / SKETCH_ITEMS copies is found if it is
@@ -20,6 +21,9 @@ from snapline.llm.storage import stored
 FREQUENT = 1_000
 SKETCH_ITEMS = 10_000
 
+# So many row keys (8 bytes each) may be broadcast to drop their rows.
+BROADCAST_IDS = 4_000_000
+
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -66,12 +70,17 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, with one row of each group of equal texts."""
-    kept = duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__digest"))
-    marked = docs.withColumn("__digest", text_digest(F.col("text")))
-    same = marked["doc_id"].eqNullSafe(kept["__id"]) & (marked["__digest"] == kept["__digest"])
-    # Fully repeated rows share id and digest, so the join alone would keep them all.
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__digest"]).drop("__digest")
+    """``docs``, all columns, with one row of each group of equal texts.
+
+    The longest original text stays, then the smallest ``doc_id`` (null last).
+    Rows are told apart by a key of their own, so ids may be null or repeated.
+    While the dropped rows are few enough to broadcast their keys, no text is
+    shuffled.
+    """
+    rows = stored_with_row_key(docs, "__row", "rows-to-compare")
+    groups = duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    dropped = stored(groups.where("not kept").select(F.col("doc_id").alias("__row")), "copies")
+    return rows.join(bounded_broadcast(dropped, BROADCAST_IDS), "__row", "left_anti").select(docs.columns)
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from snapline.llm.storage import stored, stored_with_row_key
+from snapline.operators.joins import bounded_broadcast
 
 SHARD_WORDS = 500_000
+# So many row keys with their copies (16 bytes each) may be broadcast.
+BROADCAST_IDS = 4_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -126,7 +129,8 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...], max_repeats: int
     """
     rows = stored_with_row_key(docs, "__row", "rows-to-mix")
     copies = _mixed_rows(rows, ["__row"], weights, max_repeats, seed).select("__row", F.col("copies").alias("__copies")).where("__copies > 0")
-    repeated = rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    copies = stored(copies, "copies-to-take")
+    repeated = rows.join(bounded_broadcast(copies, BROADCAST_IDS), "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
     return repeated.select(docs.columns)
 
 
