@@ -7,6 +7,8 @@ the number of copies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,12 @@ def distinct_deliveries(rows: DataFrame) -> DataFrame:
     ).select(*ROW_COLUMNS, "received_at", "copies")
 
 
+def merged_deliveries(*clean: DataFrame) -> DataFrame:
+    """Distinct rows of several deliveries as one, with earliest arrival and all copies."""
+    rows = reduce(DataFrame.unionByName, clean)
+    return rows.groupBy(*ROW_COLUMNS).agg(F.min("received_at").alias("received_at"), F.sum("copies").alias("copies"))
+
+
 def with_issues(deliveries: DataFrame) -> DataFrame:
     """Add ``issues``: one ``(column_name, issue)`` per failed rule of the row.
 

@@ -1,8 +1,8 @@
 """Shared access to the staging layers and fact models of one source folder.
 
 Every job takes the folder that holds the delivered tables. The staging
-layers (raw, clean, validated) and each fact model are built once per folder
-and session and then read back from the warehouse, so a report that runs
+layers (raw, clean, validated) and each fact model are continued with what was
+delivered since and then read back from the warehouse, so a report that runs
 after a load reads stored Parquet instead of recomputing the chain.
 """
 
@@ -13,7 +13,8 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.plans.schedule import ScheduleWarehouse, Staging
+from snapline.plans.schedule import ScheduleWarehouse
+from snapline.plans.staging import Staging
 from snapline.sources.schemas import SESSION_KEY
 from snapline.sources.tables import read_table
 from snapline.sources.warehouse import default_root
@@ -24,32 +25,36 @@ _MODELS: dict[tuple, ScheduleWarehouse] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    # The warehouse folder changes with the delivered files, and with it what is kept here.
     return (id(spark), default_root(spark, data_dir, "staging"))
 
 
 def staging(spark: SparkSession, data_dir: str) -> Staging:
-    """The staging layers of ``data_dir`` (built on first use)."""
+    """The staging layers of ``data_dir``, with everything delivered so far."""
     k = _key(spark, data_dir)
     with _GUARD:
-        if k not in _STAGING:
-            _STAGING[k] = Staging(spark, data_dir)
-        return _STAGING[k]
+        found = _STAGING.setdefault(k, Staging(spark, data_dir))
+    found.take_in()
+    return found
 
 
-def model(spark: SparkSession, data_dir: str, name: str = "scd2") -> ScheduleWarehouse:
-    """A fact model of ``data_dir`` loaded over the baseline chain.
+def warehouse(spark: SparkSession, data_dir: str, name: str = "scd2") -> ScheduleWarehouse:
+    """A fact model of ``data_dir`` as it is stored, without loading anything.
 
     ``name`` is one of ``scd2`` (validity intervals with dimension refresh),
     ``scd2_tag_deletes``, ``scd2_natural_key``, ``scd2_audited`` and
-    ``upsert_in_place``. The chain is loaded on first use.
+    ``upsert_in_place``.
     """
     k = (*_key(spark, data_dir), name)
-    st = staging(spark, data_dir)
     with _GUARD:
         if k not in _MODELS:
+            st = _STAGING.setdefault(k[:2], Staging(spark, data_dir))
             _MODELS[k] = ScheduleWarehouse(spark, data_dir, model=name, staging=st)
-        wh = _MODELS[k]
+        return _MODELS[k]
+
+
+def model(spark: SparkSession, data_dir: str, name: str = "scd2") -> ScheduleWarehouse:
+    """A fact model of ``data_dir`` with every delivered baseline version loaded."""
+    wh = warehouse(spark, data_dir, name)
     wh.run()
     return wh
 

@@ -29,6 +29,9 @@ def load_facilities(
     return spark.read.schema(FACILITY_STORE).parquet(path)
 
 
+SOURCES = ("facility_staging", "version_catalog", "legacy_venues", "legacy_regions")
+
+
 def dim_facilities_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facility dimension after loading every delivered facility snapshot.
 
@@ -47,7 +50,7 @@ def dim_facilities_sync(spark: SparkSession, data_dir: str) -> DataFrame:
             snapshot = staging.where(F.col("version_code") == version["version_code"]).select(*FACILITY_KEY)
             load_facilities(spark, snapshot, statuses, regions, version["submitted_at"], f"{path}/dim")
 
-    path = publish_once(spark, default_root(spark, data_dir, "facilities"), build)
+    path = publish_once(spark, default_root(spark, data_dir, "facilities", SOURCES), build)
     if not order:
         return empty_facilities(spark)
     return spark.read.schema(FACILITY_STORE).parquet(f"{path}/dim/load={len(order):05d}")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from snapline.functions.expressions import day_name
 from snapline.operators.dimensions import keyed_upsert
 from snapline.operators.keys import next_id
-from snapline.plans.common import facts, model, staging
+from snapline.plans.common import facts, model, staging, warehouse
 from snapline.plans.schedule import OUTPUTS
 from snapline.sources.schemas import SESSION_KEY
 from snapline.sources.tables import path_exists, write_parquet
-from snapline.sources.warehouse import default_root, publish_once
+from snapline.sources.warehouse import publish_once
 
 
 def staging_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,18 @@ def scd2_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(spark, data_dir, "scd2")
 
 
+def load_next_version(spark: SparkSession, data_dir: str, version_code: str) -> DataFrame:
+    """The validity-interval fact table after loading one newly delivered version.
+
+    The version is validated, dimensions are refreshed before the facts, and the
+    register closes its predecessor. Versions loaded by earlier runs are not touched
+    and keep their ids; a version that is registered already loads nothing.
+    """
+    wh = warehouse(spark, data_dir)
+    wh.run(until=version_code)
+    return wh.facts()
+
+
 def scd2_merge_tag_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity-interval history where a delete also appends the deleting version."""
     return facts(spark, data_dir, "scd2_tag_deletes")
@@ -199,7 +211,7 @@ def _keyed_chain(spark: SparkSession, data_dir: str, name: str, key_cols, attrs,
             state = spark.createDataFrame([], empty_schema)
         write_parquet(state, f"{path}/final")
 
-    path = publish_once(spark, default_root(spark, data_dir, f"keyed_{name}"), build)
+    path = publish_once(spark, st.derived(f"keyed_{name}"), build)
     return path
 
 
@@ -248,7 +260,7 @@ def dim_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = publish_once(spark, default_root(spark, data_dir, f"keyed_{name}"), lambda p: None)
+    path = publish_once(spark, staging(spark, data_dir).derived(f"keyed_{name}"), lambda p: None)
     schema = "version_code string, action string, n bigint"
     if not path_exists(spark, f"{path}/counts"):
         return spark.createDataFrame([], schema)

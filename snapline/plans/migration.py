@@ -297,6 +297,9 @@ def _geography(dimension: str):
 
 
 # What the migration writes, each table by a function of (spark, data_dir, load_ts).
+# A pattern, as tables that are not delivered are no error.
+SOURCES = "{legacy_*,facility_staging,version_catalog}"
+
 MIGRATED_TABLES = {
     "dim_regions": _geography("region"),
     "dim_zones": _geography("zone"),
@@ -316,7 +319,7 @@ def migrated(spark: SparkSession, data_dir: str, name: str, load_ts: str = MIGRA
 
     Only the legacy tables that it is made from have to exist.
     """
-    root = target or default_root(spark, data_dir, "migration")
+    root = target or default_root(spark, data_dir, "migration", [SOURCES])
     moment = "".join(c for c in load_ts if c.isdigit())
     path = publish_once(spark, f"{root}/{moment}/{name}", lambda p: write_parquet(MIGRATED_TABLES[name](spark, data_dir, load_ts), f"{p}/rows"))
     return spark.read.parquet(f"{path}/rows")

@@ -25,7 +25,7 @@ from snapline.operators.keys import assign_surrogate_keys, next_id
 from snapline.plans.common import staging, table
 from snapline.sources.schemas import SCHEDULE_ROWS, SESSION_KEY, TRACKED
 from snapline.sources.tables import overwrite_partitions, write_parquet
-from snapline.sources.warehouse import default_root, publish_once
+from snapline.sources.warehouse import publish_once
 
 CATALOG_COLS = ["scenario_code", "version_number", "submitted_at", "submitted_by"]
 
@@ -94,7 +94,7 @@ def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
 
 def bridge_store(spark: SparkSession, data_dir: str) -> str:
     """Folder of the base, detail and bridge tables (built once)."""
-    return publish_once(spark, default_root(spark, data_dir, "bridge"), lambda p: _build_bridge(spark, data_dir, p))
+    return publish_once(spark, staging(spark, data_dir).derived("bridge"), lambda p: _build_bridge(spark, data_dir, p))
 
 
 def _bridge_view(spark: SparkSession, bridge: DataFrame, base: DataFrame, details: DataFrame, data_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def write_snapshots(spark: SparkSession, data_dir: str, path: str, versions: lis
 
 def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full copy of the session facts for every accepted scenario version."""
-    root = publish_once(spark, default_root(spark, data_dir, "snapshots"), lambda p: write_snapshots(spark, data_dir, f"{p}/facts"))
+    root = publish_once(spark, staging(spark, data_dir).derived("snapshots"), lambda p: write_snapshots(spark, data_dir, f"{p}/facts"))
     schema = T.StructType(
         [T.StructField(c, T.StringType()) for c in ("scenario_code", "version_code")]
         + [T.StructField("version_number", T.IntegerType())]

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark import StorageLevel
@@ -28,11 +28,10 @@ from pyspark.sql import types as T
 
 from snapline.operators.joins import bounded_broadcast
 from snapline.functions.expressions import day_name
-from snapline.operators import deliveries as dlv
 from snapline.operators import dimensions as dims
 from snapline.operators import scd2
+from snapline.plans.staging import ChainEntry, Staging
 from snapline.sources.schemas import (
-    DELIVERED_COLUMNS,
     FACT_COLUMNS,
     FACT_STORE,
     NOT_APPLICABLE,
@@ -40,8 +39,8 @@ from snapline.sources.schemas import (
     SENTINEL_ID,
     SESSION_KEY,
 )
-from snapline.sources.tables import path_exists, read_table, write_parquet
-from snapline.sources.warehouse import Warehouse, default_root, new_load_id, publish_once, root_lock
+from snapline.sources.tables import path_exists, write_parquet
+from snapline.sources.warehouse import Warehouse, default_root, new_load_id, root_lock
 
 _c = F.col
 
@@ -149,150 +148,23 @@ CHANGE_LOG = T.StructType(
     ]
 )
 
-CLEAN = T.StructType(SCHEDULE_ROWS.fields + [T.StructField("copies", T.LongType(), True)])
+LOAD_REPORT = "seq int, version_code string, status string, inserted bigint, expired bigint, deleted bigint, unchanged bigint"
 
 
-GATE = T.StructType(
-    [
-        T.StructField("version_code", T.StringType(), True),
-        T.StructField("rows", T.LongType(), True),
-        T.StructField("issues", T.LongType(), True),
-        T.StructField("status", T.StringType(), True),
-    ]
-)
-
-DISCREPANCY = T.StructType(
-    [T.StructField("version_code", T.StringType(), True)]
-    + [T.StructField(k, FACT_STORE[k].dataType, True) for k in SESSION_KEY]
-    + [
-        T.StructField("net_seats", T.IntegerType(), True),
-        T.StructField("est_sold_seats", T.IntegerType(), True),
-        T.StructField("workforce", T.IntegerType(), True),
-        T.StructField("column_name", T.StringType(), True),
-        T.StructField("issue", T.StringType(), True),
-    ]
-)
-
-
-_CHAINS: dict[tuple, list] = {}
-
+def _with_load_times(entries: list[ChainEntry]) -> list[ChainEntry]:
+    """Entries with their load times: loads are told apart by their time, so a version
+    submitted at the moment of the one before is loaded just after it."""
+    out: list[ChainEntry] = []
+    for entry in entries:
+        if out and entry.submitted_at <= out[-1].submitted_at:
+            entry = replace(entry, submitted_at=out[-1].submitted_at + timedelta(microseconds=1))
+        out.append(entry)
+    return out
 
-@dataclass
-class ChainEntry:
-    version_code: str
-    submitted_at: object
-    description: str | None
-    status: str
 
-
-class Staging:
-    """Raw and clean layers of the delivered schedule rows, plus validation.
-
-    Shared by every fact model built from the same source folder.
-    """
-
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, rows_path: str | None = None):
-        """``rows_path`` reads the delivered rows from another Parquet path
-        (a landing folder) instead of ``<source_dir>/schedule_rows.parquet``."""
-        self.spark = spark
-        self.source_dir = source_dir
-        self.rows_path = rows_path
-        self.root = (root or default_root(spark, source_dir, "staging")).rstrip("/")
-
-    def _p(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    def source(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
-
-    def catalog(self) -> DataFrame:
-        return self.source("version_catalog")
-
-    def _ingested(self) -> str:
-        """Write the raw layer as delivered and the clean layer by version, once."""
-
-        def build(path: str) -> None:
-            delivered = (
-                self.spark.read.schema(SCHEDULE_ROWS).parquet(self.rows_path)
-                if self.rows_path
-                else self.source("schedule_rows")
-            )
-            write_parquet(delivered.select(*DELIVERED_COLUMNS), f"{path}/raw")
-            raw = self.spark.read.schema(SCHEDULE_ROWS).parquet(f"{path}/raw")
-            clean = dlv.distinct_deliveries(raw)
-            # One task per version, or several for a large one: files do not multiply with tasks.
-            write_parquet(clean.hint("rebalance", "version_code"), f"{path}/clean", partition_by=["version_code"])
-
-        return publish_once(self.spark, self._p("ingest"), build)
-
-    def raw(self) -> DataFrame:
-        return self.spark.read.schema(SCHEDULE_ROWS).parquet(f"{self._ingested()}/raw")
-
-    def clean(self) -> DataFrame:
-        """Distinct delivered rows with earliest arrival and copy count."""
-        return self.spark.read.schema(CLEAN).parquet(f"{self._ingested()}/clean").select(*DELIVERED_COLUMNS, "copies")
-
-    def checked(self) -> DataFrame:
-        return dlv.with_issues(self.clean())
-
-    def _validated(self) -> str:
-        """Write the discrepancy log, the gate and the reject area, once."""
-
-        def build(path: str) -> None:
-            checked = self.checked().persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                found = dlv.discrepancies(checked.where(F.size("issues") > 0))
-                write_parquet(found, f"{path}/discrepancies")
-                gate = dlv.gate(checked)
-                write_parquet(gate.coalesce(1), f"{path}/gate")
-                rejected = self.spark.read.schema(GATE).parquet(f"{path}/gate").where(F.col("status") == "rejected")
-                rejects = checked.join(bounded_broadcast(rejected.select("version_code")), "version_code", "left_semi")
-                write_parquet(rejects, f"{path}/rejects", partition_by=["version_code"])
-            finally:
-                checked.unpersist()
-
-        return publish_once(self.spark, self._p("quality"), build)
-
-    def discrepancies(self) -> DataFrame:
-        return self.spark.read.schema(DISCREPANCY).parquet(f"{self._validated()}/discrepancies")
-
-    def gate(self) -> DataFrame:
-        return self.spark.read.schema(GATE).parquet(f"{self._validated()}/gate")
-
-    def accepted_versions(self) -> DataFrame:
-        return self.gate().where(F.col("status") == "accepted").select("version_code")
-
-    def accepted_rows(self) -> DataFrame:
-        """Clean rows of accepted versions (the input of every load)."""
-        return self.clean().join(bounded_broadcast(self.accepted_versions()), "version_code", "left_semi")
-
-    def chain(self, baseline_only: bool = True, include_rejected: bool = False) -> list[ChainEntry]:
-        """Versions to load, in ``submitted_at`` order with ties by version code.
-
-        The catalogue and the gate hold one row per version, so the list is
-        small; it is collected once to drive the sequence of loads.
-        """
-        key = (self.root, baseline_only)
-        if key not in _CHAINS:
-            cat = self.catalog()
-            if baseline_only:
-                cat = cat.where(F.col("is_baseline"))
-            rows = (
-                cat.select("version_code", "submitted_at", "description")
-                .join(self.gate().select("version_code", "status"), "version_code")
-                .orderBy("submitted_at", "version_code")
-                .collect()
-            )
-            _CHAINS[key] = [
-                ChainEntry(r["version_code"], r["submitted_at"], r["description"].strip() if r["description"] else None, r["status"])
-                for r in rows
-            ]
-        entries = _CHAINS[key]
-        return list(entries) if include_rejected else [e for e in entries if e.status == "accepted"]
-
-    def snapshot(self, version_code: str) -> DataFrame:
-        """Distinct rows of one version (a single partition of the clean layer)."""
-        return self.clean().where(F.col("version_code") == version_code).drop("copies")
+def _holds(load: dict, entry: ChainEntry) -> bool:
+    """Whether a stored load still is what loading ``entry`` would give."""
+    return (load["version_code"], load["valid_from"], load["batch"]) == (entry.version_code, entry.submitted_at, entry.batch)
 
 
 class ScheduleWarehouse:
@@ -312,6 +184,12 @@ class ScheduleWarehouse:
         self.rules, self.refresh_dims = MODELS[model]
         self.wh = Warehouse(spark, root or default_root(spark, source_dir, model))
         self.staging = staging or Staging(spark, source_dir)
+        self._ran = False
+
+    def _loaded(self) -> None:
+        """Load on first use; later reads see the state of the last run."""
+        if not self._ran:
+            self.run()
 
     # -- reading the stored state -------------------------------------------
     def _fact_files(self) -> DataFrame:
@@ -328,7 +206,7 @@ class ScheduleWarehouse:
         Closed rows of every load up to it plus that load's current rows;
         both filters are on partition columns, so only those folders are read.
         """
-        self.run()
+        self._loaded()
         reg = self.wh.registered()
         if upto_seq is not None:
             reg = [r for r in reg if r["seq"] <= upto_seq]
@@ -346,12 +224,12 @@ class ScheduleWarehouse:
 
     def loads(self) -> list[dict]:
         """Registered loads in order (version code, load time, sequence)."""
-        self.run()
+        self._loaded()
         return self.wh.registered()
 
     def load_rows(self) -> DataFrame:
         """Every row written by each load, tagged with the loading version."""
-        self.run()
+        self._loaded()
         reg = self.spark.createDataFrame(
             [(r["load_id"], r["version_code"], r["seq"], r["valid_from"]) for r in self.wh.registered()],
             "load string, load_version_code string, seq int, load_ts timestamp_ntz",
@@ -447,33 +325,44 @@ class ScheduleWarehouse:
 
     # -- loading -------------------------------------------------------------
     def run(self, until: str | None = None) -> DataFrame:
-        """Load every unregistered version of the baseline chain; return the load report.
-
-        Rejected versions are reported once and load nothing. A version
-        already registered is skipped, so repeating or resuming a run adds
-        no rows. With ``until`` the run stops after that version.
+        """Take in what was delivered, load what is new and return the load report.
+
+        Versions of the baseline chain load one after another on the stored
+        state; rejected ones load nothing. A version already registered is
+        skipped, so repeating or resuming a run adds no rows. When rows have
+        arrived since for a registered version, or for one submitted before it,
+        history is loaded again from there on. With ``until`` the run stops
+        after that version.
         """
+        self.staging.take_in()
+        self._ran = True
+        chain = self.staging.chain(include_rejected=True)
+        codes = [e.version_code for e in chain]
+        chain = chain[: codes.index(until) + 1] if until in codes else chain
         with root_lock(self.wh.root):
             registered = self.wh.registered()
-            done = {r["version_code"] for r in registered}
-            reported = {r[1] for r in self.wh.load_report_rows()}
-            last = registered[-1] if registered else None
-            for position, entry in enumerate(self.staging.chain(include_rejected=True), start=1):
-                if entry.version_code not in done and entry.version_code not in reported:
-                    if entry.status != "accepted":
-                        self.wh.append_load_report([(position, entry.version_code, "rejected", 0, 0, 0, 0)])
-                    else:
-                        # Loads are told apart by their time, so a version submitted at
-                        # the moment of the one before is loaded just after it.
-                        if last is not None and entry.submitted_at <= last["valid_from"]:
-                            entry = replace(entry, submitted_at=last["valid_from"] + timedelta(microseconds=1))
-                        last = self._load(position, (last["seq"] + 1) if last else 1, entry, last)
-                        done.add(entry.version_code)
-                if entry.version_code == until:
-                    break
-        return self.wh.load_report()
-
-    def _load(self, position: int, seq: int, entry: ChainEntry, last: dict | None) -> dict:
+            planned = _with_load_times([e for e in chain if e.status == "accepted"])
+            valid = 0
+            while valid < min(len(registered), len(planned)) and _holds(registered[valid], planned[valid]):
+                valid += 1
+            last = registered[valid - 1] if valid else None
+            for entry in planned[valid:]:
+                last = self._load((last["seq"] + 1) if last else 1, entry, last)
+            if len(planned) == valid < len(registered) and until is None:
+                self.wh.forget_from(registered[valid]["seq"])
+        return self._report(chain)
+
+    def _report(self, chain: list[ChainEntry]) -> DataFrame:
+        """One row per version of ``chain``; the rejected ones have loaded nothing."""
+        loads = {r["version_code"]: r for r in self.wh.registered()}
+        rows = []
+        for seq, entry in enumerate(chain, start=1):
+            load = loads.get(entry.version_code, {})
+            status = "loaded" if load else "rejected"
+            rows.append((seq, entry.version_code, status, *[load.get(c, 0) for c in ("inserted", "expired", "deleted", "unchanged")]))
+        return self.spark.createDataFrame(rows, LOAD_REPORT)
+
+    def _load(self, seq: int, entry: ChainEntry, last: dict | None) -> dict:
         v, t = entry.version_code, entry.submitted_at
         load_id = new_load_id(seq, v)
         prev_id = last["load_id"] if last else None
@@ -482,29 +371,23 @@ class ScheduleWarehouse:
             if self.refresh_dims:
                 self.refresh_dimensions(snapshot, t, load_id, prev_id, v)
             next_record = last["next_record_id"] if last else 1
-            buckets = self.state_buckets()
             counts, next_record = self._merge_facts(snapshot, v, t, load_id, last, next_record)
         finally:
             snapshot.unpersist()
-        self.wh.append_register(
-            seq,
-            load_id,
-            v,
-            entry.description,
-            t,
-            next_record,
-            position,
-            (counts["INSERT"] + counts["UPDATE"], counts["EXPIRE"], counts["DELETE"], counts["UNCHANGED"]),
-            buckets,
+        return self.wh.append_register(
+            seq=seq,
+            load_id=load_id,
+            version_code=v,
+            version_description=entry.description,
+            valid_from=t,
+            next_record_id=next_record,
+            batch=entry.batch,
+            inserted=counts["INSERT"] + counts["UPDATE"],
+            expired=counts["EXPIRE"],
+            deleted=counts["DELETE"],
+            unchanged=counts["UNCHANGED"],
+            state_buckets=self.state_buckets(),
         )
-        return {
-            "seq": seq,
-            "load_id": load_id,
-            "version_code": v,
-            "valid_from": t,
-            "next_record_id": next_record,
-            "state_buckets": buckets,
-        }
 
     def refresh_dimensions(self, snapshot: DataFrame, t, load_id: str, prev_id: str | None, version: str) -> None:
         """Refresh all seven dimensions from one snapshot, written before the facts."""

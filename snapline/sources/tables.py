@@ -6,8 +6,6 @@ writes go to paths chosen by the caller. Nothing here deletes data.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,24 +86,20 @@ def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict | None = N
     return df.select(*cols)
 
 
-def delivered_state(spark: SparkSession, folder: str) -> str:
-    """A digest of the Parquet files under ``folder``: their names, sizes and modification times.
+def delivered_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every file under ``paths``.
 
-    It changes whenever a file is added, replaced or removed. Works on every
-    file system that Spark can read.
+    Spark lists the files; their content is not read.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(root):
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            f = files.next()
-            path = f.getPath().toUri().getPath()
-            if ".parquet" in path:
-                found.append(f"{path} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select("path", "length", "modificationTime")
+
+
+def delivered_state(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under ``paths`` that changes when one is added, replaced or removed."""
+    one = F.xxhash64("path", "length", "modificationTime")
+    state = delivered_files(spark, *paths).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(one).alias("all")).first()
+    return f"{state['n']}-{(state['all'] or 0) & (1 << 64) - 1:016x}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,12 +5,13 @@ directories and the register row is appended last:
 
 ``<root>/facts/load=<id>/is_current=<b>/``  rows written by one fact load
 ``<root>/dims/<name>/load=<id>/``         full dimension table after a load
-``<root>/register/``                      one row per loaded version
-``<root>/loads/``                         one report row per processed version
+``<root>/register/``                      one row per load
 
 A load that fails before its register row is written leaves no visible trace:
-readers only follow loads named in the register. One writer per root is
-assumed; within a process a lock serialises loads of the same root.
+readers only follow loads named in the register. A row takes the place of all
+earlier rows with its number or a higher one, so history can be loaded again
+from any version on, and readers keep the old state until then. One writer per
+root is assumed; within a process a lock serialises loads of the same root.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,16 @@ from snapline.sources.tables import append_parquet, delivered_state, path_exists
 
 REGISTER = T.StructType(
     [
+        T.StructField("commit", T.IntegerType(), True),
         T.StructField("seq", T.IntegerType(), True),
         T.StructField("load_id", T.StringType(), True),
         T.StructField("version_code", T.StringType(), True),
         T.StructField("version_description", T.StringType(), True),
         T.StructField("valid_from", T.TimestampNTZType(), True),
         T.StructField("next_record_id", T.LongType(), True),
+        # The intake batch that held the version's rows.
+        T.StructField("batch", T.StringType(), True),
         # The load's report travels in its register row: one append commits both.
-        T.StructField("position", T.IntegerType(), True),
         T.StructField("inserted", T.LongType(), True),
         T.StructField("expired", T.LongType(), True),
         T.StructField("deleted", T.LongType(), True),
@@ -46,20 +50,8 @@ REGISTER = T.StructType(
     ]
 )
 
-LOAD_REPORT = T.StructType(
-    [
-        T.StructField("seq", T.IntegerType(), True),
-        T.StructField("version_code", T.StringType(), True),
-        T.StructField("status", T.StringType(), True),
-        T.StructField("inserted", T.LongType(), True),
-        T.StructField("expired", T.LongType(), True),
-        T.StructField("deleted", T.LongType(), True),
-        T.StructField("unchanged", T.LongType(), True),
-    ]
-)
-
 _LOCKS: dict[str, threading.Lock] = {}
-# Small bookkeeping tables (register, load report, publish pointers) read
+# Small bookkeeping tables (registers, intake logs, publish pointers) read
 # once per process; this process is the root's only writer, so it keeps them
 # up to date as it appends.
 _SMALL: dict[str, list] = {}
@@ -87,27 +79,54 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
-FORMAT = "w6"
+FORMAT = "w7"
 
 
 ROOT_CONF = "snapline.warehouse.root"
 
 
-def default_root(spark: SparkSession, source_dir: str, model: str) -> str:
-    """Warehouse folder for the tables under ``source_dir``, as delivered now, and one fact model.
+def default_root(spark: SparkSession, source_dir: str, name: str, tables: Sequence[str] = ()) -> str:
+    """Folder of the dataset ``name`` derived from the tables under ``source_dir``.
 
-    A new or changed file gives a new folder: everything derived from the
-    tables is then built from all rows, late ones for versions loaded before
-    included, and equals a single run over the full delivery. While nothing is
-    delivered, all runs share one folder and load no version twice.
+    The folder stays the same whatever is delivered; loads continue in it. A
+    dataset that is always built as a whole names the ``tables`` it is made from:
+    it gets another folder when files of these tables change.
 
     The base is the session setting ``snapline.warehouse.root`` when present,
     else a folder inside the shared checkpoint folder.
     """
     base = spark.conf.get(ROOT_CONF, None) or f"{shared_dir(spark)}/snapline-{FORMAT}"
-    state = f"{source_dir.rstrip('/')} {delivered_state(spark, source_dir)}"
-    digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
-    return f"{base.rstrip('/')}/{digest}/{model}"
+    source = source_dir.rstrip("/")
+    root = f"{base.rstrip('/')}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}/{name}"
+    if tables:
+        root += "/" + delivered_state(spark, *[f"{source}/{t}.parquet" for t in tables])
+    return root
+
+
+class SmallLog:
+    """An append-only table of few rows, in order of their ``commit`` number.
+
+    It is read once per process, which is the table's only writer.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+
+    def rows(self) -> list[dict]:
+        if self.path not in _SMALL:
+            found = path_exists(self.spark, self.path)
+            stored = self.spark.read.schema(self.schema).parquet(self.path).orderBy("commit").collect() if found else []
+            _SMALL[self.path] = [r.asDict() for r in stored]
+        return [dict(r) for r in _SMALL[self.path]]
+
+    def append(self, **values) -> dict:
+        before = self.rows()
+        row = {f: values.get(f) for f in self.schema.fieldNames()} | {"commit": len(before) + 1}
+        append_parquet(self.spark.createDataFrame([tuple(row.values())], self.schema).coalesce(1), self.path)
+        _SMALL[self.path] = before + [row]
+        return row
 
 
 def new_load_id(seq: int, version_code: str) -> str:
@@ -166,38 +185,25 @@ class Warehouse:
         return self.path("dims", name, f"load={load_id}")
 
     # -- register ----------------------------------------------------------
-    def register(self) -> DataFrame:
-        """Registered loads, one row per version, in load order."""
-        p = self.path("register")
-        if not path_exists(self.spark, p):
-            return self.spark.createDataFrame([], REGISTER)
-        return self.spark.read.schema(REGISTER).parquet(p)
+    def _register(self) -> SmallLog:
+        return SmallLog(self.spark, self.path("register"), REGISTER)
 
     def registered(self) -> list[dict]:
-        """The register as a small list (it holds one row per loaded version)."""
-        key = self.path("register")
-        if key not in _SMALL:
-            _SMALL[key] = [r.asDict() for r in self.register().orderBy("seq").collect()]
-        return [dict(r) for r in _SMALL[key]]
-
-    def append_register(
-        self,
-        seq: int,
-        load_id: str,
-        version_code: str,
-        description: str | None,
-        valid_from,
-        next_record_id: int,
-        position: int,
-        counts: tuple[int, int, int, int],
-        state_buckets: int,
-    ) -> None:
+        """The loads that make up the present state, in order (one row per loaded version)."""
+        loads: list[dict] = []
+        for row in self._register().rows():
+            loads = [r for r in loads if r["seq"] < row["seq"]]
+            if row["load_id"] is not None:
+                loads.append(row)
+        return loads
+
+    def append_register(self, **load) -> dict:
         """Commit a load: its register row, with the load's report counts."""
-        current = self.registered()
-        values = (seq, load_id, version_code, description, valid_from, next_record_id, position, *counts, state_buckets)
-        row = self.spark.createDataFrame([values], REGISTER)
-        append_parquet(row.coalesce(1), self.path("register"))
-        _SMALL[self.path("register")] = current + [dict(zip(REGISTER.fieldNames(), values))]
+        return self._register().append(**load)
+
+    def forget_from(self, seq: int) -> None:
+        """Take load ``seq`` and all later ones out of the present state."""
+        self._register().append(seq=seq)
 
     def version_register(self) -> DataFrame:
         """Register with validity intervals: each version is valid until the next load.
@@ -213,28 +219,3 @@ class Warehouse:
             "valid_from",
             F.coalesce(F.lead("valid_from").over(w), F.lit(OPEN_END).cast("timestamp_ntz")).alias("valid_to"),
         )
-
-    # -- load report -------------------------------------------------------
-    def load_report_rows(self) -> list[tuple]:
-        key = self.path("loads")
-        if key not in _SMALL:
-            if path_exists(self.spark, key):
-                _SMALL[key] = [tuple(r) for r in self.spark.read.schema(LOAD_REPORT).parquet(key).collect()]
-            else:
-                _SMALL[key] = []
-        return list(_SMALL[key])
-
-    def load_report(self) -> DataFrame:
-        """One row per processed version: registered loads and rejected versions, in chain order."""
-        loaded = [
-            (r["position"], r["version_code"], "loaded", r["inserted"], r["expired"], r["deleted"], r["unchanged"])
-            for r in self.registered()
-        ]
-        return self.spark.createDataFrame(sorted(loaded + self.load_report_rows()), LOAD_REPORT)
-
-    def append_load_report(self, rows: list[tuple]) -> None:
-        """Record versions that were processed without a load (rejected ones)."""
-        if rows:
-            current = self.load_report_rows()
-            append_parquet(self.spark.createDataFrame(rows, LOAD_REPORT).coalesce(1), self.path("loads"))
-            _SMALL[self.path("loads")] = current + list(rows)
