@@ -6,6 +6,8 @@ writes go to paths chosen by the caller. Nothing here deletes data.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,11 +97,22 @@ def delivered_files(spark: SparkSession, *paths: str) -> DataFrame:
     return files.select("path", "length", "modificationTime")
 
 
-def delivered_state(spark: SparkSession, *paths: str) -> str:
-    """A digest of the files under ``paths`` that changes when one is added, replaced or removed."""
-    one = F.xxhash64("path", "length", "modificationTime")
-    state = delivered_files(spark, *paths).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(one).alias("all")).first()
-    return f"{state['n']}-{(state['all'] or 0) & (1 << 64) - 1:016x}"
+def delivered_state(spark: SparkSession, *tables: str) -> str:
+    """A digest of tables that changes when files are added, replaced or removed.
+
+    ``tables`` are paths or patterns. Each table counts with its time, its number
+    of files and their total length, which file systems give without listing files
+    here; to tell which files are new, see :func:`delivered_files`.
+    """
+    jvm = spark.sparkContext._jvm
+    found = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.globStatus(path) or []:
+            content = fs.getContentSummary(status.getPath())
+            found.append(f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:12]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
