@@ -15,7 +15,11 @@ from snapline.functions.expressions import detail_hash as detail_hash_expr
 from snapline.operators import deliveries as dlv
 from snapline.operators.keys import assign_surrogate_keys as number_members
 from snapline.plans.common import staging, table
+from snapline.plans.staging import Staging
 from snapline.sources.schemas import DETAIL_FIELDS, SENTINEL_ID, SESSION_KEY
+from snapline.sources.tables import delivered_state
+from snapline.sources.uploads import REJECTED, write_parsed
+from snapline.sources.warehouse import default_root, publish_once
 
 VENUE_KEY = ["venue_name", "region_name", "zone_name", "cluster_name"]
 
@@ -40,6 +44,30 @@ def ingest_schedule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging(spark, data_dir).clean()
 
 
+def uploaded_staging(spark: SparkSession, data_dir: str, uploads: str) -> tuple[Staging, str]:
+    """Staging layers of the CSV uploads in the folder ``uploads``, and the folder of their rejects.
+
+    Uploads stay as delivered; each state of the folder is parsed once. The layers
+    can be given to a :class:`~snapline.plans.schedule.ScheduleWarehouse` for loading.
+    """
+    root = default_root(spark, uploads, "uploads")
+    parsed = publish_once(spark, f"{root}/{delivered_state(spark, uploads)}", lambda p: write_parsed(spark, uploads, p))
+    return Staging(spark, data_dir, root=f"{root}/staging", rows_path=f"{parsed}/parsed/readable=true"), f"{parsed}/rejects"
+
+
+def ingest_csv_uploads(spark: SparkSession, data_dir: str, uploads: str) -> DataFrame:
+    """Clean layer of the planners' CSV uploads, as :func:`ingest_schedule_files` gives it.
+
+    Records that do not fit the declared columns and types are in ``rejected_uploads``.
+    """
+    return uploaded_staging(spark, data_dir, uploads)[0].clean()
+
+
+def rejected_uploads(spark: SparkSession, data_dir: str, uploads: str) -> DataFrame:
+    """The unreadable records of CSV uploads: ``file`` and ``record``, its text."""
+    return spark.read.schema(REJECTED).parquet(uploaded_staging(spark, data_dir, uploads)[1])
+
+
 def validate_schedule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discrepancy log: one row per delivered row, column and failed rule."""
     return staging(spark, data_dir).discrepancies()

@@ -9,14 +9,19 @@ assumed here.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.functions.expressions import business_key_hash as bk_hash
 from snapline.functions.expressions import just_before, make_point, open_end, ts
+from snapline.operators.deliveries import with_issues
 from snapline.operators.facilities import FACILITY_KEY, FACILITY_STORE
 from snapline.operators.keys import assign_surrogate_keys
 from snapline.plans.common import table
+from snapline.plans.schedule import ScheduleWarehouse
+from snapline.plans.staging import ChainEntry
 from snapline.sources.schemas import NOT_APPLICABLE
 from snapline.sources.tables import write_parquet
 from snapline.sources.warehouse import default_root, publish_once
@@ -363,3 +368,50 @@ def migrate_facilities_unticketed(spark: SparkSession, data_dir: str, load_ts: s
     facilities = migrated(spark, data_dir, "dim_non_comp_facs", load_ts).select(F.lit("facility").alias("dimension"), "*")
     unticketed = migrated(spark, data_dir, "dim_unticketed", load_ts).select(F.lit("unticketed").alias("dimension"), "*")
     return facilities.unionByName(unticketed, allowMissingColumns=True)
+
+
+class CheckedRows:
+    """Stored rows of one version in the place of delivered ones: what a warehouse needs to load them."""
+
+    def __init__(self, rows: DataFrame, version: ChainEntry):
+        self.rows = rows
+        self.version = version
+
+    def take_in(self) -> None:
+        """Nothing else arrives."""
+
+    def chain(self, include_rejected: bool = False) -> list[ChainEntry]:
+        return [self.version]
+
+    def snapshot(self, version_code: str) -> DataFrame:
+        return self.rows
+
+
+def checked_migration(spark: SparkSession, data_dir: str, version_code: str = "LEGACY-01") -> str:
+    """Folder of the distinct migrated events with the ``issues`` that validation finds in each."""
+
+    def build(path: str) -> None:
+        rows = migrated(spark, data_dir, "staging_event_session").drop("event_id").distinct()
+        rows = rows.select(F.lit(version_code).alias("version_code"), "*", F.lit(None).cast("string").alias("additional_attributes"))
+        checked = with_issues(rows).withColumn("set_aside", F.size("issues") > 0)
+        write_parquet(checked, f"{path}/rows")
+
+    return publish_once(spark, f"{default_root(spark, data_dir, 'checked_migration', [SOURCES])}/{version_code}", build) + "/rows"
+
+
+def migrated_rows_set_aside(spark: SparkSession, data_dir: str, version_code: str = "LEGACY-01") -> DataFrame:
+    """Migrated events that break a rule of validation, with their issues."""
+    return spark.read.parquet(checked_migration(spark, data_dir, version_code)).where("set_aside").drop("set_aside")
+
+
+def load_migrated_events(spark: SparkSession, data_dir: str, version_code: str = "LEGACY-01", load_ts: str = MIGRATION_TIME) -> DataFrame:
+    """The fact table of a warehouse whose first version are the migrated legacy events.
+
+    Rows that break a rule, all rows of a repeated session key among them, are set
+    aside one by one; the others load, dimensions before facts.
+    """
+    path = checked_migration(spark, data_dir, version_code)
+    rows = spark.read.parquet(path).where("not set_aside").drop("issues", "set_aside")
+    version = ChainEntry(version_code, datetime.fromisoformat(load_ts), "Migrated legacy events", "accepted", path)
+    root = f"{default_root(spark, data_dir, 'migrated_facts', [SOURCES])}/{version_code}"
+    return ScheduleWarehouse(spark, data_dir, root=root, staging=CheckedRows(rows, version)).facts()

@@ -8,14 +8,19 @@ Every accepted version of every scenario is stored as
 - ``bridge``: one row per version and session, pointing at the event and
   its detail, partitioned by version so one version reads one folder.
 
-Ids are dense numbers in key order (see :mod:`snapline.operators.keys`),
+A load appends what its versions add to the three tables and changes nothing
+that is stored; ids continue where the last load stopped. Only when rows arrive
+for a stored version, or for one submitted before it, the tables are built anew.
+Ids follow the key order of a load (see :mod:`snapline.operators.keys`),
 so they do not depend on how the rows are split. A second, simpler model
 keeps a full copy of each version (``snapshot_load``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,16 +30,18 @@ from snapline.operators.keys import assign_surrogate_keys, next_id
 from snapline.plans.common import staging, table
 from snapline.sources.schemas import SCHEDULE_ROWS, SESSION_KEY, TRACKED
 from snapline.sources.tables import overwrite_partitions, write_parquet
-from snapline.sources.warehouse import publish_once
+from snapline.sources.warehouse import SmallLog, default_root, publish_once, root_lock
 
 CATALOG_COLS = ["scenario_code", "version_number", "submitted_at", "submitted_by"]
 
 _TYPES = {f.name: f.dataType for f in SCHEDULE_ROWS.fields}
-BASE = T.StructType([T.StructField("event_id", T.LongType())] + [T.StructField(k, _TYPES[k]) for k in SESSION_KEY])
+_FIRST = T.StructField("first_version", T.StringType())  # the version that brought the row
+_LOAD = T.StructField("load", T.StringType())
+BASE = T.StructType([T.StructField("event_id", T.LongType())] + [T.StructField(k, _TYPES[k]) for k in SESSION_KEY] + [_FIRST])
 DETAILS = T.StructType(
     [T.StructField("detail_id", T.LongType()), T.StructField("event_id", T.LongType())]
     + [T.StructField(c, _TYPES[c]) for c in TRACKED]
-    + [T.StructField("additional_attributes", T.StringType())]
+    + [T.StructField("additional_attributes", T.StringType()), _FIRST]
 )
 BRIDGE = T.StructType(
     [
@@ -49,8 +56,18 @@ BRIDGE = T.StructType(
 STORED = {"base": BASE, "details": DETAILS, "bridge": BRIDGE}
 
 
-def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(STORED[name]).parquet(f"{folder}/{name}")
+LOADS = T.StructType(
+    [
+        T.StructField("commit", T.IntegerType()),
+        _LOAD,
+        # True when this load holds everything and earlier ones no longer count.
+        T.StructField("whole", T.BooleanType()),
+        T.StructField("versions", T.ArrayType(T.StringType())),
+        T.StructField("batches", T.ArrayType(T.StringType())),
+        T.StructField("next_event", T.LongType()),
+        T.StructField("next_detail", T.LongType()),
+    ]
+)
 
 
 def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,38 +80,104 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.join(bounded_broadcast(cat), "version_code")
 
 
-def _build_bridge(spark: SparkSession, data_dir: str, path: str) -> None:
-    rows = scenario_rows(spark, data_dir).select(
-        "version_code", *CATALOG_COLS, *SESSION_KEY, *TRACKED, "additional_attributes"
-    )
-    keys = rows.select(*SESSION_KEY).distinct()
-    base = assign_surrogate_keys(keys, SESSION_KEY, "event_id", start=1, sentinel=None)
-    write_parquet(base.select("event_id", *SESSION_KEY), f"{path}/base")
-    base = _read(spark, path, "base")
-    with_event = rows.join(base, SESSION_KEY)
-    first_load = F.struct("submitted_at", "version_code")
-    payloads = with_event.groupBy("event_id", *TRACKED).agg(
-        F.min_by("additional_attributes", first_load).alias("additional_attributes")
-    )
-    details = assign_surrogate_keys(payloads, ["event_id", *TRACKED], "detail_id", start=1, sentinel=None)
-    write_parquet(details.select("detail_id", "event_id", *TRACKED, "additional_attributes"), f"{path}/details")
-    details = _read(spark, path, "details")
-    d = details.select("detail_id", *[F.col(c).alias(f"_d_{c}") for c in ["event_id", *TRACKED]])
-    cond = [with_event["event_id"] == d["_d_event_id"]] + [with_event[c].eqNullSafe(d[f"_d_{c}"]) for c in TRACKED]
-    bridge = with_event.join(d, cond).select(
-        "version_code",
-        "event_id",
-        "detail_id",
-        F.lit(True).alias("is_active"),
-        F.col("submitted_at").alias("added_at"),
-        F.col("submitted_by").alias("added_by"),
-    )
-    write_parquet(bridge.hint("rebalance", "version_code"), f"{path}/bridge", partition_by=["version_code"])
+class BridgeStore:
+    """The stored base, detail and bridge tables of one source folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.root = default_root(spark, data_dir, "bridge")
+        self.log = SmallLog(spark, f"{self.root}/loads", LOADS)
+
+    def _live(self) -> list[dict]:
+        loads: list[dict] = []
+        for row in self.log.rows():
+            loads = [row] if row["whole"] else [*loads, row]
+        return loads
+
+    def read(self, name: str) -> DataFrame:
+        """A table as stored by the loads that count."""
+        loads = [r["load"] for r in self._live()]
+        schema = T.StructType([*STORED[name].fields, _LOAD])
+        if not loads:
+            return self.spark.createDataFrame([], STORED[name])
+        path = f"{self.root}/{name}"
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("load").isin(loads)).drop("load")
+
+    def load(self, until: str | None = None) -> None:
+        """Append every accepted version that is not stored yet, up to ``until``."""
+        entries = staging(self.spark, self.data_dir).chain(baseline_only=False)
+        wanted = [(e.version_code, e.batch) for e in entries]
+        if until is not None:
+            wanted = wanted[: [v for v, _ in wanted].index(until) + 1]
+        with root_lock(self.root):
+            loads = self._live()
+            stored = [pair for r in loads for pair in zip(r["versions"], r["batches"], strict=True)]
+            shared = min(len(stored), len(wanted))
+            whole = stored[:shared] != wanted[:shared]
+            pending = wanted if whole else wanted[shared:]
+            if pending:
+                self._append(pending, whole or not loads)
+
+    def _append(self, versions: list[tuple[str, str]], whole: bool) -> None:
+        """One load: base rows for new keys, details for payloads new to their event, bridge rows for all."""
+        last = None if whole else self._live()[-1]
+        load = f"{len(self.log.rows()) + 1:05d}-{uuid.uuid4().hex[:8]}"
+        codes = [v for v, _ in versions]
+        rows = scenario_rows(self.spark, self.data_dir).where(F.col("version_code").isin(codes))
+        rows = rows.select("version_code", *CATALOG_COLS, *SESSION_KEY, *TRACKED, "additional_attributes")
+        first = F.struct("submitted_at", "version_code")
+
+        keys = rows.groupBy(*SESSION_KEY).agg(F.min(first)["version_code"].alias("first_version"))
+        if last:
+            keys = keys.join(self.read("base"), SESSION_KEY, "left_anti")
+        next_event = last["next_event"] if last else 1
+        base = self._store("base", load, assign_surrogate_keys(keys, SESSION_KEY, "event_id", start=next_event, sentinel=None))
+        next_event = next_id(base, "event_id", start=next_event)
+        with_event = rows.join((base.unionByName(self.read("base")) if last else base).drop("first_version"), SESSION_KEY)
+
+        attributes = F.min_by(F.struct("additional_attributes", F.col("version_code").alias("first_version")), first)
+        payloads = with_event.groupBy("event_id", *TRACKED).agg(attributes.alias("a")).select("event_id", *TRACKED, "a.*")
+        if last:
+            payloads = payloads.join(_renamed(self.read("details")), _same_detail(payloads), "left_anti")
+        next_detail = last["next_detail"] if last else 1
+        numbered = assign_surrogate_keys(payloads, ["event_id", *TRACKED], "detail_id", start=next_detail, sentinel=None)
+        details = self._store("details", load, numbered)
+        next_detail = next_id(details, "detail_id", start=next_detail)
+
+        known = _renamed(details.unionByName(self.read("details")) if last else details)
+        bridge = with_event.join(known, _same_detail(with_event)).select(
+            "version_code",
+            "event_id",
+            "detail_id",
+            F.lit(True).alias("is_active"),
+            F.col("submitted_at").alias("added_at"),
+            F.col("submitted_by").alias("added_by"),
+        )
+        write_parquet(bridge.hint("rebalance", "version_code"), f"{self.root}/bridge/load={load}", partition_by=["version_code"])
+        batches = [b for _, b in versions]
+        self.log.append(load=load, whole=whole, versions=codes, batches=batches, next_event=next_event, next_detail=next_detail)
+
+    def _store(self, name: str, load: str, rows: DataFrame) -> DataFrame:
+        path = f"{self.root}/{name}/load={load}"
+        write_parquet(rows.select(*STORED[name].fieldNames()), path)
+        return self.spark.read.schema(STORED[name]).parquet(path)
+
+
+def _renamed(details: DataFrame) -> DataFrame:
+    return details.select("detail_id", *[F.col(c).alias(f"_d_{c}") for c in ["event_id", *TRACKED]])
+
 
+def _same_detail(rows: DataFrame) -> list[Column]:
+    """Rows match a renamed detail of the same event with the same payload, NULLs equal."""
+    return [rows["event_id"] == F.col("_d_event_id")] + [rows[c].eqNullSafe(F.col(f"_d_{c}")) for c in TRACKED]
 
-def bridge_store(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the base, detail and bridge tables (built once)."""
-    return publish_once(spark, staging(spark, data_dir).derived("bridge"), lambda p: _build_bridge(spark, data_dir, p))
+
+def bridge_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bridge, base and details with every accepted version stored."""
+    store = BridgeStore(spark, data_dir)
+    store.load()
+    return store.read("bridge"), store.read("base").drop("first_version"), store.read("details").drop("first_version")
 
 
 def _bridge_view(spark: SparkSession, bridge: DataFrame, base: DataFrame, details: DataFrame, data_dir: str) -> DataFrame:
@@ -111,11 +194,34 @@ BRIDGE_COLUMNS = ["version_code", "scenario_code", "version_number", *SESSION_KE
 
 def bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted version of every scenario as seen through the bridge."""
-    p = bridge_store(spark, data_dir)
-    bridge, base, details = (_read(spark, p, n) for n in ("bridge", "base", "details"))
+    bridge, base, details = bridge_tables(spark, data_dir)
     return _bridge_view(spark, bridge, base, details, data_dir).select(*BRIDGE_COLUMNS)
 
 
+def load_scenario_version(spark: SparkSession, data_dir: str, version_code: str = "HEAT-01") -> DataFrame:
+    """Load one scenario version on the stored tables and return its bridge rows.
+
+    Versions submitted before it are stored first. ``new_event`` and ``new_detail``
+    tell the sessions and payloads that no earlier version had. A version that
+    validation rejected gives no rows.
+    """
+    store = BridgeStore(spark, data_dir)
+    codes = [e.version_code for e in staging(spark, data_dir).chain(baseline_only=False)]
+    if version_code in codes:
+        if at := codes.index(version_code):
+            store.load(until=codes[at - 1])
+        store.load(until=version_code)
+    mine = store.read("bridge").where(F.col("version_code") == version_code)
+    base = store.read("base").withColumnRenamed("first_version", "event_from")
+    details = store.read("details").withColumnRenamed("first_version", "detail_from")
+    return _bridge_view(spark, mine, base, details, data_dir).select(
+        *BRIDGE_COLUMNS[:-1],
+        (F.col("event_from") == version_code).alias("new_event"),
+        (F.col("detail_from") == version_code).alias("new_detail"),
+        "is_active",
+    )
+
+
 def event_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bridge row with its scenario, version, base session and details."""
     cat = table(spark, data_dir, "version_catalog").select("version_code", "scenario_name", "status", "submitted_at")
@@ -156,8 +262,7 @@ def bridge_reload(spark: SparkSession, data_dir: str, version_code: str = "BASE-
     payload (a new detail when the event never had it, a new event when the
     key is new); sessions no longer listed are deactivated, detail kept.
     """
-    p = bridge_store(spark, data_dir)
-    bridge, base, details = (_read(spark, p, n) for n in ("bridge", "base", "details"))
+    bridge, base, details = bridge_tables(spark, data_dir)
     source = snapshot_version or _next_version(spark, data_dir, version_code)
     snap = staging(spark, data_dir).accepted_rows().where(F.col("version_code") == F.lit(source)).select(*SESSION_KEY, *TRACKED)
     old = bridge.where(F.col("version_code") == version_code)
@@ -185,43 +290,31 @@ def bridge_reload(spark: SparkSession, data_dir: str, version_code: str = "BASE-
 def compare_versions(spark: SparkSession, data_dir: str, version_a: str = "BASE-01", version_b: str = "HEAT-01") -> DataFrame:
     """Sessions added, removed or modified between two scenario versions.
 
-    Both sides are read from their own bridge partitions; a session counts as
-    modified when its detail id differs, and the payload columns that differ
-    are listed with old and new text values.
+    The two bridge partitions are compared by their ids alone: a session is modified
+    when its detail id differs. Keys and payloads are fetched only for what differs,
+    and the payload columns that differ are listed with old and new text values.
     """
-    active = bridge_load(spark, data_dir).where(F.col("is_active"))
-    a = active.where(F.col("version_code") == version_a).select(
-        "event_id", *SESSION_KEY, F.col("detail_id").alias("a_detail"), *[F.col(c).alias(f"a_{c}") for c in TRACKED]
-    )
-    b = active.where(F.col("version_code") == version_b).select(
-        F.col("event_id").alias("_b_event"),
-        *[F.col(k).alias(f"_b_{k}") for k in SESSION_KEY],
-        F.col("detail_id").alias("b_detail"),
-        *[F.col(c).alias(f"b_{c}") for c in TRACKED],
-    )
-    j = a.join(b, a["event_id"] == b["_b_event"], "full")
+    bridge, base, details = bridge_tables(spark, data_dir)
+
+    def side(version: str, name: str) -> DataFrame:
+        rows = bridge.where((F.col("version_code") == version) & F.col("is_active"))
+        return rows.select("event_id", F.col("detail_id").alias(f"{name}_detail"))
+
+    def payload(name: str) -> DataFrame:
+        return details.select(F.col("detail_id").alias(f"{name}_detail"), *[F.col(c).alias(f"{name}_{c}") for c in TRACKED])
+
+    differing = side(version_a, "a").join(side(version_b, "b"), "event_id", "full").where(~F.col("a_detail").eqNullSafe(F.col("b_detail")))
+    j = differing.join(base, "event_id").join(payload("a"), "a_detail", "left").join(payload("b"), "b_detail", "left")
     in_a, in_b = F.col("a_detail").isNotNull(), F.col("b_detail").isNotNull()
-    entries = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    differs(F.col(f"a_{c}"), F.col(f"b_{c}")),
-                    F.struct(
-                        F.lit(c).alias("k"),
-                        F.struct(field_text(F.col(f"a_{c}")).alias("old"), field_text(F.col(f"b_{c}")).alias("new")).alias("v"),
-                    ),
-                )
-                for c in TRACKED
-            ]
-        )
-    )
-    out = j.select(
-        *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in SESSION_KEY],
+    values = [F.struct(field_text(F.col(f"a_{c}")).alias("old"), field_text(F.col(f"b_{c}")).alias("new")) for c in TRACKED]
+    entries = [
+        F.when(differs(F.col(f"a_{c}"), F.col(f"b_{c}")), F.struct(F.lit(c).alias("k"), v.alias("v"))) for c, v in zip(TRACKED, values, strict=True)
+    ]
+    return j.select(
+        *SESSION_KEY,
         F.when(in_a & in_b, F.lit("MODIFIED")).when(in_b, F.lit("ADDED")).otherwise(F.lit("REMOVED")).alias("change_type"),
-        F.when(in_a & in_b, F.map_from_entries(entries)).alias("changed_fields"),
-        (in_a & in_b & (F.col("a_detail") == F.col("b_detail"))).alias("_same"),
+        F.when(in_a & in_b, F.map_from_entries(F.array_compact(F.array(*entries)))).alias("changed_fields"),
     )
-    return out.where(~F.col("_same")).drop("_same")
 
 
 SNAPSHOT_COLUMNS = ["scenario_code", "version_number", "version_code", *SESSION_KEY, "subvenue_name", *TRACKED, "additional_attributes", "created_at", "created_by"]

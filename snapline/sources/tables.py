@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapline.sources.schemas import SCHEDULE_ROWS, TABLES
+from snapline.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,30 +20,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded schedule CSV files with the declared staging schema.
-
-    Rows that do not parse are kept with their raw text in ``_corrupt_record``
-    so that validation can report them instead of them vanishing. Quoted
-    fields may span lines (the attributes column holds JSON text). Queries
-    that select only ``_corrupt_record`` need the parsed rows saved or cached
-    first, as Spark requires. Blanks around values are kept: names that differ
-    only by a trailing blank are different names.
-    """
-    schema = T.StructType(SCHEDULE_ROWS.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-        .csv(path)
-    )
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet; by default refuses to touch an existing path."""
     writer = df.write.mode(mode)

@@ -202,35 +202,6 @@ def test_combine_geometry_brute_force(spark, request, which):
     assert got == want
 
 
-def test_csv_intake_round_trip(spark, small_dir, tmp_path):
-    from snapline.sources.tables import read_schedule_csv
-
-    rows = spark.read.schema(SCHEDULE_ROWS).parquet(f"{small_dir}/schedule_rows.parquet")
-    path = str(tmp_path / "upload")
-    rows.write.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
-        "ignoreTrailingWhiteSpace", False
-    ).csv(path)
-    back = read_schedule_csv(spark, path).cache()
-    assert back.where(F.col("_corrupt_record").isNotNull()).count() == 0
-    back = back.drop("_corrupt_record")
-    # CSV writes empty strings and NULLs alike, so compare with blanks read as NULL.
-    norm = rows.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in rows.dtypes])
-    assert norm.exceptAll(back).count() == 0 and back.exceptAll(norm).count() == 0
-
-
-def test_csv_intake_keeps_bad_rows(spark, tmp_path):
-    from snapline.sources.tables import read_schedule_csv
-
-    header = ",".join(f.name for f in SCHEDULE_ROWS.fields)
-    good = "V1,f.csv,Rowing,Lake,Not Applicable,North,Z1,C1,1,1,2031-07-21,09:00:00,2031-07-21,10:00:00,O,HEA,10,0.10,0.50,9,5,2,0,,2031-03-01 09:00:00"
-    bad = "V1,f.csv,Rowing,Lake,Not Applicable,North,Z1,C1,one,1,2031-07-21,09:00:00,2031-07-21,10:00:00,O,HEA,10,0.10,0.50,9,5,2,0,,2031-03-01 09:00:00"
-    (tmp_path / "up").mkdir()
-    (tmp_path / "up" / "a.csv").write_text("\n".join([header, good, bad]) + "\n")
-    got = read_schedule_csv(spark, str(tmp_path / "up")).cache().collect()
-    assert len(got) == 2
-    assert sum(r["_corrupt_record"] is not None for r in got) == 1
-
-
 def test_with_defaults_fills_and_casts(spark):
     from pyspark.sql import types as T
 
