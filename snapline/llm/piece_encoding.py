@@ -76,7 +76,7 @@ def merged_symbols(symbols: list[str], scores: dict[str, float]) -> list[str]:
 class PieceEncoder:
     """Encodes texts as the sentencepiece library does with the same model file."""
 
-    def __init__(self, path: str, limit_mb: int = 120):
+    def __init__(self, path: str, limit_mb: int = 300):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         with open(path, "rb") as f:
