@@ -9,7 +9,7 @@ The baseline chain is the accepted versions of the baseline scenario in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapline.functions.expressions import day_name
@@ -21,6 +21,9 @@ from snapline.sources.schemas import SESSION_KEY
 from snapline.sources.tables import path_exists, write_parquet
 from snapline.sources.warehouse import publish_once
 
+# The part of the session key that says where and when a session is held.
+MOVABLE = ["venue_name", "region_name", "zone_name", "cluster_name", "event_day", "date_start"]
+
 
 def staging_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every version of the baseline chain and report each load.
@@ -171,6 +174,50 @@ def detect_reintroduced(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(F.col("load_version_code").alias("version_code"), *SESSION_KEY, "change_type")
 
 
+def moved_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that a load moved to another day or venue.
+
+    Day and venue belong to the session key, so a load writes a move as one DELETE and
+    one INSERT. The two are one session when they agree in sport, competition type,
+    session number and event type, and no other session that came or went does. Each
+    group is counted and paired by one aggregate, however many sessions share the values.
+    """
+    rows = _load_cases(spark, data_dir).where(F.col("change_type").isin("INSERT", "DELETE"))
+    gone = F.col("change_type") == "DELETE"
+    place = F.struct(*MOVABLE)
+    pairs = (
+        rows.groupBy(F.col("load_version_code").alias("version_code"), *[c for c in SESSION_KEY if c not in MOVABLE])
+        .agg(
+            F.count_if(gone).alias("n_old"),
+            F.count_if(~gone).alias("n_new"),
+            F.max(F.when(gone, place)).alias("old"),
+            F.max(F.when(~gone, place)).alias("new"),
+        )
+        .where("n_old = 1 and n_new = 1")
+    )
+
+    def same(*cols: str) -> Column:
+        return F.struct(*[F.col(f"old.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"new.{c}") for c in cols]))
+
+    return pairs.select(
+        "version_code",
+        *[c for c in SESSION_KEY if c not in MOVABLE],
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in MOVABLE],
+        F.when(same(*MOVABLE[:4]), F.lit("day")).when(same(*MOVABLE[4:]), F.lit("venue")).otherwise(F.lit("both")).alias("moved"),
+    )
+
+
+def withdraw_version(spark: SparkSession, data_dir: str, version_code: str) -> DataFrame:
+    """Take a published baseline version back out of the session facts and return them.
+
+    The state is then what it would be had the version never been delivered, and later
+    runs skip it.
+    """
+    wh = model(spark, data_dir)
+    wh.withdraw(version_code)
+    return wh.facts()
+
+
 # -- dimensions with one row per member key ---------------------------------
 
 

@@ -370,6 +370,24 @@ cases AS (
 
 LOAD_CASES_SQL = LOAD_CASES_CTE + f"SELECT version_code, {KEY}, change_type FROM cases"
 
+MOVED_SESSIONS_SQL = LOAD_CASES_CTE + """,
+moving AS (
+  SELECT *, count(*) OVER (PARTITION BY version_code, change_type, sport_discipline, competition_type, session_id, event_type) AS alike
+  FROM cases WHERE change_type IN ('INSERT', 'DELETE')
+)
+SELECT n.version_code, n.sport_discipline, n.competition_type, n.session_id, n.event_type,
+       o.venue_name AS old_venue_name, o.region_name AS old_region_name, o.zone_name AS old_zone_name,
+       o.cluster_name AS old_cluster_name, o.event_day AS old_event_day, o.date_start AS old_date_start,
+       n.venue_name AS new_venue_name, n.region_name AS new_region_name, n.zone_name AS new_zone_name,
+       n.cluster_name AS new_cluster_name, n.event_day AS new_event_day, n.date_start AS new_date_start,
+       CASE WHEN (o.venue_name, o.region_name, o.zone_name, o.cluster_name) = (n.venue_name, n.region_name, n.zone_name, n.cluster_name) THEN 'day'
+            WHEN (o.event_day, o.date_start) = (n.event_day, n.date_start) THEN 'venue' ELSE 'both' END AS moved
+FROM moving o JOIN moving n
+  ON (o.version_code, o.sport_discipline, o.competition_type, o.session_id, o.event_type)
+   = (n.version_code, n.sport_discipline, n.competition_type, n.session_id, n.event_type)
+WHERE o.change_type = 'DELETE' AND n.change_type = 'INSERT' AND o.alike = 1 AND n.alike = 1
+"""
+
 REINTRODUCED_SQL = LOAD_CASES_CTE + f"""
 SELECT version_code, {KEY},
        CASE WHEN change_type = 'INSERT' AND seen_before THEN 'REINTRODUCE'

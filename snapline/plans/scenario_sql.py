@@ -39,6 +39,29 @@ FROM a FULL JOIN b ON {_same_key('a', 'b')}
 WHERE NOT (a.present AND b.present) OR {' OR '.join(f'a.{c} IS DISTINCT FROM b.{c}' for c in TRACKED)}
 """
 
+_VALUES = ["subvenue_name", *TRACKED, "additional_attributes"]
+
+# The newest baseline version (n) with the changes that HEAT-01 (s) made to the one before it (b).
+REBASED_SCHEDULE_SQL = FACT_HISTORY_CTE + f""",
+s AS (SELECT * FROM accepted WHERE version_code = 'HEAT-01'),
+n AS (SELECT * FROM accepted WHERE version_code = (SELECT max_by(version_code, idx) FROM chain)),
+b AS (SELECT * FROM accepted WHERE version_code = (
+  SELECT max_by(version_code, idx) FROM chain WHERE t < (SELECT submitted_at FROM version_catalog WHERE version_code = 'HEAT-01')
+)),
+k AS (SELECT {KEY} FROM s UNION SELECT {KEY} FROM n)
+SELECT {', '.join('k.' + c for c in KEYS)},
+       {', '.join(f"""CASE WHEN n.version_code IS NULL THEN s.{c} WHEN s.version_code IS NULL THEN n.{c}
+            WHEN b.version_code IS NULL OR s.{c} IS DISTINCT FROM b.{c} THEN s.{c} ELSE n.{c} END AS {c}""" for c in _VALUES)},
+       CASE WHEN s.version_code IS NOT NULL AND n.version_code IS NOT NULL THEN list_filter([{', '.join(
+           f"CASE WHEN s.{c} IS DISTINCT FROM n.{c} AND (b.version_code IS NULL OR (s.{c} IS DISTINCT FROM b.{c} AND n.{c} IS DISTINCT FROM b.{c})) THEN '{c}' END"
+           for c in sorted(_VALUES))}], lambda e: e IS NOT NULL)
+            WHEN b.version_code IS NOT NULL THEN ['session'] ELSE [] END AS conflicts
+FROM k LEFT JOIN s ON {_same_key('k', 's')} LEFT JOIN n ON {_same_key('k', 'n')} LEFT JOIN b ON {_same_key('k', 'b')}
+WHERE EXISTS (SELECT 1 FROM s)
+  AND ((s.version_code IS NOT NULL AND n.version_code IS NOT NULL) OR b.version_code IS NULL
+       OR {' OR '.join(f'coalesce(s.{c}, n.{c}) IS DISTINCT FROM b.{c}' for c in _VALUES)})
+"""
+
 _MEMBERS = [
     ("region", ["region_name"]),
     ("zone", ["zone_name", "region_name"]),

@@ -340,29 +340,62 @@ class ScheduleWarehouse:
         codes = [e.version_code for e in chain]
         chain = chain[: codes.index(until) + 1] if until in codes else chain
         with root_lock(self.wh.root):
-            registered = self.wh.registered()
-            planned = _with_load_times([e for e in chain if e.status == "accepted"])
-            valid = 0
-            while valid < min(len(registered), len(planned)) and _holds(registered[valid], planned[valid]):
-                valid += 1
-            last = registered[valid - 1] if valid else None
-            for entry in planned[valid:]:
-                last = self._load((last["seq"] + 1) if last else 1, entry, last)
-            if len(planned) == valid < len(registered) and until is None:
-                self.wh.forget_from(registered[valid]["seq"])
+            self._follow(chain, whole=until is None)
         return self._report(chain)
 
+    def withdraw(self, version_code: str) -> None:
+        """Take a loaded version out of the stored state, as if it had never been delivered.
+
+        Earlier loads stay as they are. Later versions load again without it, facts and
+        dimensions, and one register commit puts them in the place of the old loads: a
+        withdrawal that fails leaves the state as it was. Later runs skip the version.
+        """
+        self.run()
+        if version_code in self.wh.withdrawn():
+            return
+        if version_code not in [r["version_code"] for r in self.wh.registered()]:
+            raise ValueError(f"version {version_code} is not loaded")
+        with root_lock(self.wh.root):
+            self._follow(self.staging.chain(), withdraw=version_code)
+
+    def _follow(self, chain: list[ChainEntry], whole: bool = True, withdraw: str | None = None) -> None:
+        """Load what ``chain`` has and the stored state lacks.
+
+        New versions are committed one by one. Loads that take the place of stored ones
+        are committed together at the end. ``whole`` says that nothing follows ``chain``.
+        """
+        registered = self.wh.registered()
+        skipped = self.wh.withdrawn() | {withdraw}
+        # Times are set before versions are left out, so that the others keep theirs.
+        planned = [e for e in _with_load_times([e for e in chain if e.status == "accepted"]) if e.version_code not in skipped]
+        valid = 0
+        while valid < min(len(registered), len(planned)) and _holds(registered[valid], planned[valid]):
+            valid += 1
+        last = registered[valid - 1] if valid else None
+        replacing = valid < len(registered)
+        loads = []
+        for entry in planned[valid:]:
+            last = self._load((last["seq"] + 1) if last else 1, entry, last)
+            if replacing:
+                loads.append(last)
+            else:
+                self.wh.append_register(**last)
+        if replacing and (loads or whole):
+            self.wh.replace_from(registered[valid]["seq"], loads, withdraw)
+
     def _report(self, chain: list[ChainEntry]) -> DataFrame:
-        """One row per version of ``chain``; the rejected ones have loaded nothing."""
+        """One row per version of ``chain``; rejected and withdrawn ones have loaded nothing."""
         loads = {r["version_code"]: r for r in self.wh.registered()}
+        withdrawn = self.wh.withdrawn()
         rows = []
         for seq, entry in enumerate(chain, start=1):
             load = loads.get(entry.version_code, {})
-            status = "loaded" if load else "rejected"
+            status = "loaded" if load else "withdrawn" if entry.version_code in withdrawn else "rejected"
             rows.append((seq, entry.version_code, status, *[load.get(c, 0) for c in ("inserted", "expired", "deleted", "unchanged")]))
         return self.spark.createDataFrame(rows, LOAD_REPORT)
 
     def _load(self, seq: int, entry: ChainEntry, last: dict | None) -> dict:
+        """Write one version's facts and dimensions and return its register row."""
         v, t = entry.version_code, entry.submitted_at
         load_id = new_load_id(seq, v)
         prev_id = last["load_id"] if last else None
@@ -374,7 +407,7 @@ class ScheduleWarehouse:
             counts, next_record = self._merge_facts(snapshot, v, t, load_id, last, next_record)
         finally:
             snapshot.unpersist()
-        return self.wh.append_register(
+        return dict(
             seq=seq,
             load_id=load_id,
             version_code=v,

@@ -122,11 +122,16 @@ class SmallLog:
         return [dict(r) for r in _SMALL[self.path]]
 
     def append(self, **values) -> dict:
+        return self.append_all([values])[0]
+
+    def append_all(self, rows: Sequence[dict]) -> list[dict]:
+        """Append several rows in one file, so that readers see all of them or none."""
         before = self.rows()
-        row = {f: values.get(f) for f in self.schema.fieldNames()} | {"commit": len(before) + 1}
-        append_parquet(self.spark.createDataFrame([tuple(row.values())], self.schema).coalesce(1), self.path)
-        _SMALL[self.path] = before + [row]
-        return row
+        names = self.schema.fieldNames()
+        new = [{f: r.get(f) for f in names} | {"commit": n} for n, r in enumerate(rows, start=len(before) + 1)]
+        append_parquet(self.spark.createDataFrame([tuple(r.values()) for r in new], self.schema).coalesce(1), self.path)
+        _SMALL[self.path] = before + new
+        return new
 
 
 def new_load_id(seq: int, version_code: str) -> str:
@@ -201,9 +206,16 @@ class Warehouse:
         """Commit a load: its register row, with the load's report counts."""
         return self._register().append(**load)
 
-    def forget_from(self, seq: int) -> None:
-        """Take load ``seq`` and all later ones out of the present state."""
-        self._register().append(seq=seq)
+    def replace_from(self, seq: int, loads: Sequence[dict] = (), withdrawn: str | None = None) -> None:
+        """Put ``loads`` in the place of load ``seq`` and all later ones, in one commit.
+
+        ``withdrawn`` names a version that must not be loaded again.
+        """
+        self._register().append_all([{"seq": seq, "version_code": withdrawn}, *loads])
+
+    def withdrawn(self) -> set[str]:
+        """Versions taken out for good: register rows that name a version but no load."""
+        return {r["version_code"] for r in self._register().rows() if r["load_id"] is None and r["version_code"] is not None}
 
     def version_register(self) -> DataFrame:
         """Register with validity intervals: each version is valid until the next load.

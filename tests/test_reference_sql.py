@@ -6,7 +6,7 @@ from compare import assert_same, duck
 from snapline.plans import checks, history, intake, loads, migration
 from snapline.plans import migration_sql as mig
 from snapline.plans import scenario_sql as scn
-from snapline.plans import scenarios
+from snapline.plans import rebase, scenarios
 from snapline.plans import reference_sql as ref
 
 CASES = [
@@ -63,6 +63,8 @@ CASES = [
     ("members", intake.distinct_members, scn.MEMBERS_PER_VERSION_SQL, ()),
     ("catalog", intake.scenario_versions, scn.CATALOG_COUNTS_SQL, ()),
     ("latest_version", intake.version_as_of, scn.LATEST_DELIVERED_VERSION_SQL, ()),
+    ("moved", loads.moved_sessions, ref.MOVED_SESSIONS_SQL, ()),
+    ("rebased", rebase.rebase_scenario, scn.REBASED_SCHEDULE_SQL, ()),
     ("repeated_keys", checks.check_unique, scn.REPEATED_KEYS_SQL, ()),
     ("tag_deletes", loads.scd2_merge_tag_deletes, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
     ("natural_key", loads.scd2_merge_natural_key, scn.TAGGED_FACT_HISTORY_SQL, ("record_id",)),
