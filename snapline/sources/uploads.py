@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapline.sources.schemas import SCHEDULE_ROWS
-from snapline.sources.tables import write_parquet
+from snapline.sources.tables import write_parquet, write_partitions
 
 CSV_FORM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 COLUMNS = SCHEDULE_ROWS.fieldNames()
@@ -23,8 +23,12 @@ REJECTED = "file string, record string"
 
 
 def write_uploads(rows: DataFrame, path: str) -> None:
-    """Write schedule rows as CSV uploads from which every value can be read back."""
-    rows.select(*[F.col(c).cast("string") for c in COLUMNS]).write.options(**CSV_FORM).csv(path)
+    """Write schedule rows as CSV uploads from which every value can be read back.
+
+    They are compressed: a task reads a whole file anyway, and as plain text they
+    take many times the room of the rows in Parquet.
+    """
+    rows.select(*[F.col(c).cast("string") for c in COLUMNS]).write.options(**CSV_FORM, compression="gzip").csv(path)
 
 
 def _fits(field: T.StructField) -> Column:
@@ -57,6 +61,6 @@ def parsed_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 def write_parsed(spark: SparkSession, uploads: str, path: str) -> None:
     """Parse uploads once: readable rows go to ``<path>/rows``, the others to ``<path>/rejects``."""
-    write_parquet(parsed_uploads(spark, uploads).withColumn("readable", F.col("record").isNull()), f"{path}/parsed", partition_by=["readable"])
+    write_partitions(parsed_uploads(spark, uploads).withColumn("readable", F.col("record").isNull()), f"{path}/parsed", partition_by=["readable"])
     parsed = spark.read.parquet(f"{path}/parsed")
     write_parquet(parsed.where("record is not null").select("file", "record"), f"{path}/rejects")
