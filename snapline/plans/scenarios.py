@@ -19,6 +19,7 @@ keeps a full copy of each version (``snapshot_load``).
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,29 +125,32 @@ class BridgeStore:
         last = None if whole else self._live()[-1]
         load = f"{len(self.log.rows()) + 1:05d}-{uuid.uuid4().hex[:8]}"
         codes = [v for v, _ in versions]
-        rows = scenario_rows(self.spark, self.data_dir).where(F.col("version_code").isin(codes))
-        rows = rows.select("version_code", *CATALOG_COLS, *SESSION_KEY, *TRACKED, "additional_attributes")
-        first = F.struct("submitted_at", "version_code")
+        sessions = self._sessions(codes, load)
 
-        keys = rows.groupBy(*SESSION_KEY).agg(F.min(first)["version_code"].alias("first_version"))
+        keys = sessions.groupBy(*SESSION_KEY).agg(F.min("first").alias("first"))
+        keys = keys.select(*SESSION_KEY, _version(codes, F.col("first")).alias("first_version"))
         if last:
             keys = keys.join(self.read("base"), SESSION_KEY, "left_anti")
         next_event = last["next_event"] if last else 1
         base = self._store("base", load, assign_surrogate_keys(keys, SESSION_KEY, "event_id", start=next_event, sentinel=None))
         next_event = next_id(base, "event_id", start=next_event)
-        with_event = rows.join((base.unionByName(self.read("base")) if last else base).drop("first_version"), SESSION_KEY)
+        with_event = sessions.join((base.unionByName(self.read("base")) if last else base).drop("first_version"), SESSION_KEY)
 
-        attributes = F.min_by(F.struct("additional_attributes", F.col("version_code").alias("first_version")), first)
-        payloads = with_event.groupBy("event_id", *TRACKED).agg(attributes.alias("a")).select("event_id", *TRACKED, "a.*")
+        payloads = with_event.select("event_id", *TRACKED, "additional_attributes", _version(codes, F.col("first")).alias("first_version"), "versions")
+        listed = []
         if last:
-            payloads = payloads.join(_renamed(self.read("details")), _same_detail(payloads), "left_anti")
+            known = _renamed(self.read("details"))
+            listed.append(payloads.join(known, _same_detail(payloads)).select("event_id", "detail_id", "versions"))
+            payloads = payloads.join(known, _same_detail(payloads), "left_anti")
         next_detail = last["next_detail"] if last else 1
         numbered = assign_surrogate_keys(payloads, ["event_id", *TRACKED], "detail_id", start=next_detail, sentinel=None)
         details = self._store("details", load, numbered)
         next_detail = next_id(details, "detail_id", start=next_detail)
 
-        known = _renamed(details.unionByName(self.read("details")) if last else details)
-        bridge = with_event.join(known, _same_detail(with_event)).select(
+        listed.append(numbered.select("event_id", "detail_id", "versions"))
+        cat = table(self.spark, self.data_dir, "version_catalog").select("version_code", "submitted_at", "submitted_by")
+        members = reduce(DataFrame.unionByName, listed).select("event_id", "detail_id", F.explode("versions").alias("at"))
+        bridge = members.select("event_id", "detail_id", _version(codes, F.col("at")).alias("version_code")).join(bounded_broadcast(cat), "version_code").select(
             "version_code",
             "event_id",
             "detail_id",
@@ -158,12 +162,32 @@ class BridgeStore:
         batches = [b for _, b in versions]
         self.log.append(load=load, whole=whole, versions=codes, batches=batches, next_event=next_event, next_detail=next_detail)
 
+    def _sessions(self, codes: list[str], load: str) -> DataFrame:
+        """Each payload of each session once, with the numbers (from 1) of the ``codes`` that list it.
+
+        Whole rows are shuffled here only. A session has at most one row per
+        version, so its rows fit in one task. ``first`` is the first of ``versions``,
+        whose attributes are kept.
+        """
+        rows = staging(self.spark, self.data_dir).accepted_rows().where(F.col("version_code").isin(codes))
+        at = F.array_position(F.array(*[F.lit(c) for c in codes]), F.col("version_code")).cast("int").alias("at")
+        rows = rows.select(at, *SESSION_KEY, *TRACKED, "additional_attributes").repartition(*SESSION_KEY)
+        kept = F.min_by(F.struct("additional_attributes"), "at")["additional_attributes"].alias("additional_attributes")
+        found = rows.groupBy(*SESSION_KEY, *TRACKED).agg(F.min("at").alias("first"), kept, F.collect_list("at").alias("versions"))
+        path = f"{self.root}/sessions/load={load}"
+        write_parquet(found, path)
+        return self.spark.read.schema(found.schema).parquet(path)
+
     def _store(self, name: str, load: str, rows: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}/load={load}"
         write_parquet(rows.select(*STORED[name].fieldNames()), path)
         return self.spark.read.schema(STORED[name]).parquet(path)
 
 
+def _version(codes: list[str], at: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(c) for c in codes]), at)
+
+
 def _renamed(details: DataFrame) -> DataFrame:
     return details.select("detail_id", *[F.col(c).alias(f"_d_{c}") for c in ["event_id", *TRACKED]])
 
@@ -183,8 +207,9 @@ def bridge_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def _bridge_view(spark: SparkSession, bridge: DataFrame, base: DataFrame, details: DataFrame, data_dir: str) -> DataFrame:
     cat = table(spark, data_dir, "version_catalog").select("version_code", "scenario_code", "version_number")
     return (
-        bridge.join(base, "event_id")
-        .join(details.drop("event_id"), "detail_id")
+        # A detail belongs to one event: joined first, both meet the many bridge rows at once.
+        bridge.drop("event_id")
+        .join(details.join(base, "event_id"), "detail_id")
         .join(bounded_broadcast(cat), "version_code")
     )
 
