@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from snapline.operators.joins import bounded_broadcast
 from snapline.operators.snapshot_history import history_from_snapshots
 from snapline.plans.common import facts, model, staging
 from snapline.plans.history import _snapshots_as_loaded
@@ -40,7 +41,8 @@ def rebuild_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     which are numbered here by key and validity start.
     """
     versions = _chain_versions(spark, data_dir)
-    rows = staging(spark, data_dir).accepted_rows().join(versions.select("version_code"), "version_code", "left_semi")
+    # One row per version: without the broadcast all rows would be shuffled to a few versions' tasks.
+    rows = staging(spark, data_dir).accepted_rows().join(bounded_broadcast(versions.select("version_code")), "version_code", "left_semi")
     hist = history_from_snapshots(rows, versions, SESSION_KEY, TRACKED, ["subvenue_name", "additional_attributes"])
     return hist.withColumn("record_id", F.xxhash64(*SESSION_KEY, "valid_from")).select(*FACT_COLUMNS)
 
