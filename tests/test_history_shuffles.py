@@ -1,6 +1,11 @@
 """Session histories are built with as few shuffles of whole rows as their keys need."""
 
+from pyspark.sql import functions as F
+
+from snapline.functions.expressions import open_end
+from snapline.operators import scd2
 from snapline.plans import profiles
+from snapline.sources.schemas import FACT_STORE, SCHEDULE_ROWS
 
 
 def _plan(df, capsys) -> str:
@@ -13,3 +18,27 @@ def test_rebuilt_history_is_not_shuffled_by_version(spark, small_dir, capsys):
     plan = _plan(profiles.rebuild_fact_history(spark, small_dir), capsys)
     assert "hashpartitioning(sport_discipline" in plan
     assert "hashpartitioning(version_code" not in plan
+
+
+def _states(spark, sport: str, stored_hash=None):
+    """One stored session without a venue, and a snapshot that holds it with ``sport``."""
+    values = {"sport_discipline": F.lit("Rowing"), "session_id": F.col("id"), "record_id": F.col("id"), "valid_to": open_end()}
+    row = spark.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_STORE.fields])
+    snapshot = spark.range(1).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEDULE_ROWS.fields])
+    snapshot = scd2.prepare_snapshot(snapshot.withColumn("sport_discipline", F.lit(sport)))
+    return row.withColumn("hash_key", F.lit(stored_hash) if stored_hash else scd2.session_hash()), snapshot
+
+
+def test_natural_key_merge_deals_rows_out_by_hash_only(spark, capsys):
+    joined = scd2.join_states(*_states(spark, "Rowing"), scd2.SCD2_NATURAL_KEY)
+    plan = _plan(joined, capsys)
+    assert "hashpartitioning(c_hash_key" in plan and "hashpartitioning(coalesce" not in plan
+    assert [(r["_new"], r["_gone"], r["_changed"]) for r in joined.collect()] == [(False, False, False)]
+
+
+def test_natural_key_merge_compares_the_columns_too(spark):
+    _, snapshot = _states(spark, "Sailing")
+    # A stored hash that equals that of another session, made up for the test.
+    stored, _ = _states(spark, "Sailing", snapshot.first()["hash_key"])
+    joined = scd2.join_states(stored, snapshot, scd2.SCD2_NATURAL_KEY)
+    assert sorted((r["_new"], r["_gone"]) for r in joined.collect()) == [(False, True), (True, False)]
