@@ -74,8 +74,10 @@ def venue_profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(0).alias("people_in"),
         people.alias("people_out"),
     )
+    # Dealt out by slot once, which serves both the sums and the slots' histories.
     profile = (
         arrivals.unionByName(departures)
+        .repartition(*PROFILE_KEY)
         .groupBy("version_code", *PROFILE_KEY)
         .agg(F.sum("people_in").cast("bigint").alias("people_in"), F.sum("people_out").cast("bigint").alias("people_out"))
     )

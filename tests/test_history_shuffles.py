@@ -42,3 +42,8 @@ def test_natural_key_merge_compares_the_columns_too(spark):
     stored, _ = _states(spark, "Sailing", snapshot.first()["hash_key"])
     joined = scd2.join_states(stored, snapshot, scd2.SCD2_NATURAL_KEY)
     assert sorted((r["_new"], r["_gone"]) for r in joined.collect()) == [(False, True), (True, False)]
+
+
+def test_venue_profiles_are_shuffled_once(spark, small_dir, capsys):
+    plan = _plan(profiles.venue_profile_versions(spark, small_dir), capsys)
+    assert plan.count("Exchange hashpartitioning(") == 1
