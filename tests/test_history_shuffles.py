@@ -1,5 +1,6 @@
 """Session histories are built with as few shuffles of whole rows as their keys need."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapline.functions.expressions import open_end
@@ -44,6 +45,35 @@ def test_natural_key_merge_compares_the_columns_too(spark):
     assert sorted((r["_new"], r["_gone"]) for r in joined.collect()) == [(False, True), (True, False)]
 
 
+def _versions(spark):
+    """Stored sessions 0 to 5 and a snapshot without 0, with a new 6, and with other seats for 1 and 2."""
+    seats = F.when(F.col("id") != 2, F.col("id"))  # session 2 has no gross seats but net seats, then the other way round
+    values = {"session_id": F.col("id"), "record_id": F.col("id"), "valid_to": open_end(), "version_array": F.array(F.lit("A"))}
+    stored = values | {"gross_seats": seats, "net_seats": F.when(F.col("id") == 2, F.lit(9))}
+    stored = spark.range(6).select(*[stored.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_STORE.fields])
+    listed = values | {"gross_seats": F.when(F.col("id") == 2, F.lit(9)).when(F.col("id") == 1, F.lit(100)).otherwise(seats)}
+    listed = spark.range(1, 7).select(*[listed.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEDULE_ROWS.fields])
+    stored = stored.withColumn("hash_key", scd2.session_hash()).withColumn("is_current", F.lit(True))
+    return stored, scd2.prepare_snapshot(listed)
+
+
+def test_only_sessions_that_differ_are_joined(spark):
+    stored, snapshot = _versions(spark)
+    touched = scd2.touched_sessions(stored, snapshot, scd2.SCD2)
+    rows = stored.select("session_id", "hash_key").union(snapshot.select("session_id", "hash_key")).distinct()
+    assert sorted(r["session_id"] for r in rows.join(touched, "hash_key").collect()) == [0, 1, 2, 6]
+
+
+@pytest.mark.parametrize("rules", [scd2.SCD2, scd2.SCD2_TAG_DELETES, scd2.SCD2_NATURAL_KEY, scd2.SCD2_AUDITED, scd2.UPSERT_IN_PLACE])
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_merge_of_touched_sessions_equals_merge_of_all(spark, monkeypatch, rules, broadcast):
+    monkeypatch.setattr(scd2, "TOUCHED_HASHES", broadcast)
+    stored, snapshot = _versions(spark)
+    want = scd2.stored_rows(scd2.join_states(stored, snapshot, rules), "B", "2030-01-01 00:00:00", rules)
+    got = scd2.merged_rows(stored, snapshot, "B", "2030-01-01 00:00:00", rules)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_venue_profiles_are_shuffled_once(spark, small_dir, capsys):
     plan = _plan(profiles.venue_profile_versions(spark, small_dir), capsys)
     assert plan.count("Exchange hashpartitioning(") == 1
