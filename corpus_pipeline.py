@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapline.llm.chunk_encoding import encoded_and_decoded
+from snapline.llm.chunk_encoding import with_encodings
 from snapline.llm.exact_dedup import without_duplicates
 from snapline.llm.line_quality import fit_quality, quality
 from snapline.llm.ngram_join import one_of_each_class
@@ -46,13 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document (little-endian, 32 bits each), and whether they decode to its text."""
-    encoded = docs.select("doc_id", "source", "text", encoded_and_decoded(F.col("text"), default_tokenizer()).alias("e"))
-    return encoded.select(
+    return with_encodings(docs.select("doc_id", "source", "text"), default_tokenizer()).select(
         "doc_id",
         "source",
-        (F.octet_length("e.token_ids") / 4).cast("long").alias("n_tokens"),
-        "e.token_ids",
-        (F.col("e.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_back"),
     )
 
 

@@ -15,8 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapline.llm.text_units import CUT, UnitCache, default_tokenizer, encoder, kept, load_tokenizer, split_units, text_groups
 
@@ -117,18 +119,29 @@ def chunk_encoder(tokenizer_path: str) -> ChunkEncoder:
     return kept(("chunks", tokenizer_path), lambda: ChunkEncoder(tokenizer_path))
 
 
-def encoded_and_decoded(text: Column, tokenizer_path: str) -> Column:
-    """A struct of ``token_ids`` (little-endian 32-bit ids) and the text ``decoded`` from them."""
+ENCODINGS = T.StructType().add("token_ids", T.BinaryType()).add("decoded", T.StringType())
 
-    @F.pandas_udf("token_ids binary, decoded string")
-    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = chunk_encoder(tokenizer_path)
-        for texts in batches:
-            ids = [b for group in text_groups(texts) for b in encoder.encode(group)]
+
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with their encodings, handed on after every million characters or so.
+
+    A worker therefore never holds the ids and decoded texts of a whole batch.
+    """
+    encoder = chunk_encoder(tokenizer_path)
+    for batch in batches:
+        start = 0
+        for group in text_groups(value.as_py() for value in batch.column("text")):
+            ids = encoder.encode(group)
             decoded = [encoder.tokenizer.decode(np.frombuffer(b, "<u4").tolist(), skip_special_tokens=False) for b in ids]
-            yield pd.DataFrame({"token_ids": ids, "decoded": decoded})
+            rows = batch.slice(start, len(group))
+            start += len(group)
+            columns = [*rows.columns, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, *ENCODINGS.names])
+
 
-    return convert(text)
+def with_encodings(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs`` with ``token_ids`` (little-endian 32-bit ids) and the text ``decoded`` from them."""
+    return docs.mapInArrow(lambda batches: encoded_batches(batches, tokenizer_path), T.StructType([*docs.schema.fields, *ENCODINGS.fields]))
 
 
 def encoding_digests(text: Column, tokenizer_path: str) -> Column:
@@ -162,7 +175,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     rows give repeated results, an empty table an empty one. Other columns are
     not read.
     """
-    return docs.select("doc_id", encoded_and_decoded(F.col("text"), tokenizer_path).alias("e")).select("doc_id", "e.*")
+    return with_encodings(docs.select("doc_id", "text"), tokenizer_path).drop("text")
 
 
 def document_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,12 @@ def test_empty_tables(spark, docs):
 def test_other_tokenizers_are_refused():
     with pytest.raises(ValueError):
         load_tokenizer(os.path.join(os.path.dirname(default_tokenizer()), "word_bpe_49k.json"))
+
+
+def test_encodings_of_a_large_batch_are_handed_on_in_parts():
+    texts = [f"text {i} " * 40_000 for i in range(8)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": pa.array(texts, pa.string())})
+    parts = list(chunk_encoding.encoded_batches(iter([batch]), default_tokenizer()))
+    assert len(parts) > 1 and all(sum(len(t or "") for t in p["text"].to_pylist()[:-1]) < 1_000_000 for p in parts)
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [(r["doc_id"], r["text"], r["decoded"]) for r in rows] == [(i, t, t or "") for i, t in enumerate(texts)]
